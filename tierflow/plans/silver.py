@@ -146,3 +146,10 @@ def silver_dimensions(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.createDataFrame(
         [(name, int(n)) for name, n in counts.items()], "table_name string, row_count bigint"
     )
+
+
+def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Business keys that landed more than once, with copies and distinct versions."""
+    from ..operators.quality import duplicate_report as report
+
+    return report(_landed(spark, root))

@@ -184,3 +184,8 @@ SELECT (SELECT count(*) FROM pos_transactions) AS raw_rows,
 def with_clean(select_sql: str) -> str:
     """A report over the cleaning CTEs: ``select_sql`` may read clean, tagged, quarantine, lp, ls."""
     return f"WITH {CLEAN_CTES}\n{select_sql}"
+
+
+def with_clean_ctes(ctes: str, select_sql: str) -> str:
+    """Like :func:`with_clean`, with further CTEs ``ctes`` after the cleaning ones."""
+    return f"WITH {CLEAN_CTES}, {ctes}\n{select_sql}"
