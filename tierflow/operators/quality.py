@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import LANDED_FIELDS, REASON_INVALID, REASON_UNKNOWN_STORE, SERVING_TABLES
@@ -155,7 +155,7 @@ def quality_alerts(freshness: DataFrame, constraints: DataFrame, alert_time) ->
     return failed.select(
         "table_name",
         "check_name",
-        F.lit(alert_time).cast("timestamp").alias("alert_time"),
+        (alert_time if isinstance(alert_time, Column) else F.lit(alert_time)).cast("timestamp").alias("alert_time"),
         F.format_string(
             "check %s failed on table %s (%d violations)", F.col("check_name"), F.col("table_name"), F.col("violations")
         ).alias("message"),

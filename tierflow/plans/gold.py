@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import quality
 from ..operators import sales as ops
@@ -12,6 +13,7 @@ from ..operators.cleaning import as_report
 from ..schemas import GOLD_TABLES
 from ..session import scratch_path
 from ..sources import writers
+from ..sources.lineage import timestamp_literal
 from . import layers
 from .inputs import Feeds, load_feeds
 
@@ -93,7 +95,7 @@ def quality_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_ts=N
     """Alert records for every failed freshness or constraint check."""
     feeds = load_feeds(spark, root)
     frames = gold_frames(feeds)
-    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = timestamp_literal(run_ts) if run_ts is not None else F.current_timestamp()
     return quality.quality_alerts(
-        quality.freshness_gate(frames["daily_store_sales"], as_of), quality.check_constraints(frames), run_ts
+        quality.freshness_gate(frames["daily_store_sales"], as_of), quality.check_constraints(frames), stamp
     )
