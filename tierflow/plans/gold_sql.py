@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the aggregate tables and the checks on them."""
 
-from .silver_sql import with_clean
+from .silver_sql import with_clean, with_clean_ctes
 
 # Exact mean in integer cents, rounded half-up: sign(s) * ((2|s| + n) // 2n).
 _MEAN_CENTS = """CASE WHEN count(net_amount) = 0 THEN NULL
@@ -73,3 +73,48 @@ SELECT DATE '2025-12-31' AS check_date, count(*) AS row_count, count(*) > 0 AS p
 FROM ({DAILY_STORE_SALES_BODY}) AS d WHERE transaction_date = DATE '2025-12-31'
 """
 )
+
+
+def _constraint_checks_sql() -> str:
+    """One SELECT per serving check of every aggregate table, stacked with UNION ALL."""
+    from ..operators.quality import INT_MAX, INT_MIN, NUMERIC_BOUNDS
+    from ..schemas import SERVING_TABLES
+
+    parts = []
+    for table, contract in SERVING_TABLES.items():
+        key = ", ".join(contract["key"])
+        parts.append(
+            f"SELECT '{table}' AS table_name, 'primary_key_unique' AS check_name, "
+            f"(SELECT count(*) FROM (SELECT 1 FROM {table} GROUP BY {key} HAVING count(*) > 1) AS k) AS violations"
+        )
+        for col in contract["key"]:
+            parts.append(f"SELECT '{table}', 'not_null:{col}', (SELECT count(*) FROM {table} WHERE {col} IS NULL)")
+        for col, limit in contract["max_length"].items():
+            parts.append(
+                f"SELECT '{table}', 'max_length:{col}', (SELECT count(*) FROM {table} WHERE length({col}) > {limit})"
+            )
+        for col, sql_type in contract["columns"]:
+            if col in NUMERIC_BOUNDS:
+                parts.append(
+                    f"SELECT '{table}', 'fits_numeric:{col}', "
+                    f"(SELECT count(*) FROM {table} WHERE abs({col}) >= {NUMERIC_BOUNDS[col]})"
+                )
+            elif sql_type == "int":
+                parts.append(
+                    f"SELECT '{table}', 'fits_int:{col}', "
+                    f"(SELECT count(*) FROM {table} WHERE {col} < {INT_MIN} OR {col} > {INT_MAX})"
+                )
+    return "\nUNION ALL\n".join(parts)
+
+
+GOLD_CTES = f"""
+daily_store_sales AS ({DAILY_STORE_SALES_BODY}),
+category_performance AS ({CATEGORY_PERFORMANCE_BODY}),
+customer_summary AS ({CUSTOMER_SUMMARY_BODY}),
+region_performance AS ({REGION_PERFORMANCE_BODY}),
+checks AS ({_constraint_checks_sql()})
+"""
+
+CHECK_CONSTRAINTS_SQL = with_clean_ctes(
+    GOLD_CTES, "SELECT table_name, check_name, violations, violations = 0 AS passed FROM checks"
+)

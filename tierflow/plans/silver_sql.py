@@ -115,29 +115,32 @@ SELECT t.*, ls.region FROM pos_transactions AS t LEFT JOIN ls ON t.store_id = ls
 # The cleaning job as a chain of CTEs.  ``tagged`` holds the deduplicated lines
 # with their rejection reason, ``clean`` the clean lines with exact decimal
 # amounts, ``lp`` and ``ls`` the current dimension rows.  Reports append
-# their own SELECT.
-CLEAN_CTES = f"""
-lp AS ({LATEST_PRODUCTS_SQL}),
-ls AS ({LATEST_STORES_SQL}),
-survivors AS (
+# their own SELECT.  ``clean_ctes`` builds the same chain over another
+# source of landed lines, with every CTE name prefixed.
+def clean_ctes(source: str = "pos_transactions", prefix: str = "") -> str:
+    p = prefix
+    return f"""
+{p}lp AS ({LATEST_PRODUCTS_SQL}),
+{p}ls AS ({LATEST_STORES_SQL}),
+{p}survivors AS (
   SELECT {LANDED_COLUMNS} FROM (
     SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {SALE_VERSION_ORDER_SQL}) AS rn
-    FROM pos_transactions WHERE transaction_id IS NOT NULL) AS v
+    FROM {source} WHERE transaction_id IS NOT NULL) AS v
   WHERE rn = 1),
-tagged AS (
+{p}tagged AS (
   SELECT v.*,
          CASE WHEN {INVALID_PREDICATE_SQL} THEN 'invalid_quantity_or_null_key'
               WHEN NOT EXISTS (SELECT 1 FROM store_feed AS s WHERE s.store_id = v.store_id)
               THEN 'unknown_store' END AS rejection_reason
-  FROM survivors AS v),
-repaired AS (
+  FROM {p}survivors AS v),
+{p}repaired AS (
   SELECT t.transaction_id, t.store_id, t.product_id, t.quantity,
          coalesce(t.unit_price, lp.unit_price) AS unit_price, t.unit_price AS landed_price,
          t.discount_pct, t.transaction_ts AS ts_text,
          t.payment_method, coalesce(t.customer_id, 'GUEST') AS customer_id, t.source_file, t.ingestion_ts
-  FROM tagged AS t LEFT JOIN lp ON t.product_id = lp.product_id
+  FROM {p}tagged AS t LEFT JOIN {p}lp AS lp ON t.product_id = lp.product_id
   WHERE t.rejection_reason IS NULL),
-clean AS (
+{p}clean AS (
   SELECT transaction_id, store_id, product_id, quantity, unit_price, landed_price, discount_pct,
          coalesce(try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S'),
                   try_strptime(ts_text, '%Y-%m-%d %H:%M:%S')) AS transaction_ts,
@@ -147,14 +150,17 @@ clean AS (
                * CAST(100 - discount_pct AS DECIMAL(10,0)) * 0.01, 2) AS net_amount,
          CAST(coalesce(try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S'),
                        try_strptime(ts_text, '%Y-%m-%d %H:%M:%S')) AS DATE) AS transaction_date
-  FROM repaired),
-quarantine AS (
+  FROM {p}repaired),
+{p}quarantine AS (
   SELECT {LANDED_COLUMNS}, 'null_transaction_id' AS rejection_reason
-  FROM pos_transactions WHERE transaction_id IS NULL
+  FROM {source} WHERE transaction_id IS NULL
   UNION ALL
-  SELECT {LANDED_COLUMNS}, rejection_reason FROM tagged WHERE rejection_reason IS NOT NULL)
+  SELECT {LANDED_COLUMNS}, rejection_reason FROM {p}tagged WHERE rejection_reason IS NOT NULL)
 """
 
+
+CLEAN_CTES = clean_ctes()
+
 SILVER_TRANSACTIONS_SQL = f"""
 WITH {CLEAN_CTES}
 SELECT transaction_id, store_id, product_id, quantity, unit_price, discount_pct, transaction_ts,
