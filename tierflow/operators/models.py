@@ -87,19 +87,36 @@ def kmeans_segments(rfm: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 2
         features.unpersist()
 
 
-CHURN_FEATURES = ["recency_days", "frequency", "monetary", "tenure_days", "avg_value"]
+CHURN_FEATURES = [
+    "recency_days",
+    "log_frequency",
+    "log_monetary",
+    "tenure_days",
+    "avg_value",
+    "daily_rate",
+    "gaps_since_last",
+    "active_days",
+]
 
 
 def customer_features(clean: DataFrame, cutoff) -> DataFrame:
     """Per known customer, from dated lines before ``cutoff``: recency, frequency, value, tenure."""
     c = F.lit(cutoff).cast("date")
     rows = exclude_guests(clean).filter(F.col("transaction_date").isNotNull() & (F.col("transaction_date") < c))
-    return rows.groupBy("customer_id").agg(
+    base = rows.groupBy("customer_id").agg(
         F.datediff(c, F.max("transaction_date")).cast("double").alias("recency_days"),
         F.count(F.lit(1)).cast("double").alias("frequency"),
         F.coalesce(F.sum("net_amount").cast("double"), F.lit(0.0)).alias("monetary"),
         F.datediff(c, F.min("transaction_date")).cast("double").alias("tenure_days"),
         F.coalesce(F.avg(F.col("net_amount").cast("double")), F.lit(0.0)).alias("avg_value"),
+        F.countDistinct("transaction_date").cast("double").alias("active_days"),
+    )
+    rate = F.col("active_days") / F.greatest(F.col("tenure_days"), F.lit(1.0))
+    return (
+        base.withColumn("log_frequency", F.log1p("frequency"))
+        .withColumn("log_monetary", F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))))
+        .withColumn("daily_rate", rate)
+        .withColumn("gaps_since_last", F.col("recency_days") * rate)
     )
 
 
