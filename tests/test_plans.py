@@ -64,9 +64,11 @@ def test_landing_day_batches_push_their_range_into_the_scan(spark):
 
 def test_counts_read_only_the_column_they_need(spark):
     feeds = load_feeds(spark, sf_dir("sf0.001"))
-    plan = _plan(feeds.sales.select("transaction_id").groupBy().count())
+    from pyspark.sql import functions as F
+
+    plan = _plan(feeds.sales.agg(F.count_if(F.col("transaction_id").isNull())))
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
-    assert read_schema.startswith("struct<transaction_id:string>")
+    assert read_schema == "struct<transaction_id:string>"
 
 
 def test_top_categories_is_a_bounded_top_k(spark):
