@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def approx_unique_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per sale date and store: exact lines and estimated distinct customers."""
@@ -78,14 +80,17 @@ def heavy_hitters(
 
     Each partition keeps at most ``counters`` counters; the summaries are
     summed per key and the (counters + 1)-th largest sum is subtracted, the
-    merge rule of mergeable Misra-Gries summaries.  Estimates are at most
+    merge rule of mergeable Misra-Gries summaries.  The merged summary (at
+    most partitions x counters rows) is checkpointed once and read by the
+    three small steps that follow.  Estimates are at most
     total / (counters + 1) below the exact weight, so every key at or above
     ``report_share`` is reported and none below
     ``report_share - 1 / (counters + 1)``.
     """
     pairs = df.select(F.col(key).cast("string").alias("key"), F.col(weight).cast("bigint").alias("weight"))
     partial = pairs.mapInPandas(_misra_gries(counters), "key string, weight bigint")
-    summed = partial.groupBy("key").agg(F.sum("weight").alias("weight"))
+    checkpoint_dir(df.sparkSession)
+    summed = partial.groupBy("key").agg(F.sum("weight").alias("weight")).checkpoint(eager=True)
     total = summed.filter(F.col("key") == _TOTAL_KEY).first()
     total_weight = int(total["weight"]) if total else 0
     keyed = summed.filter(F.col("key") != _TOTAL_KEY)

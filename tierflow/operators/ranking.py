@@ -5,9 +5,9 @@ computed from counts instead:
 
 1. rows are counted per distinct value, so a value shared by many rows is a
    single row from here on;
-2. the distinct values are cut into buckets at approximate quantiles (at
-   most ``buckets - 1`` boundary values reach the driver), and each bucket's
-   total is summed;
+2. the distinct values are cut into buckets at approximate quantiles of the
+   rows (at most ``buckets - 1`` boundary values reach the driver), and each
+   bucket's total is summed;
 3. a row's rank is 1 + the rows in earlier buckets + the rows of smaller
    values in its own bucket, a window inside one bucket only.
 
@@ -22,8 +22,32 @@ from pyspark.sql import functions as F
 _BUCKETS = 64
 
 
-def rank_values(df: DataFrame, col: str, ascending: bool = True, buckets: int = _BUCKETS) -> DataFrame:
-    """Distinct non-NULL values of ``col`` with their ``rank`` (ties share the lowest)."""
+def bucket_bounds(df: DataFrame, cols: list[str], buckets: int = _BUCKETS) -> dict[str, list[float]]:
+    """Approximate ``buckets``-quantiles of each column, from one aggregate over ``df``.
+
+    Each bucket then holds about 1/``buckets`` of the rows, hence at most
+    that many distinct values; a value shared by many rows only repeats a
+    boundary.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.agg(
+        *[F.percentile_approx(F.col(c).cast("double"), probs, 10000).alias(c) for c in cols]
+    ).first()
+    return {c: sorted(set(float(b) for b in (row[c] or []))) for c in cols}
+
+
+def rank_values(
+    df: DataFrame, col: str, ascending: bool = True, buckets: int = _BUCKETS, bounds: list[float] | None = None
+) -> DataFrame:
+    """Distinct non-NULL values of ``col`` with their ``rank`` (ties share the lowest).
+
+    ``bounds`` are quantiles of ``col`` (see :func:`bucket_bounds`); they are
+    computed here when not given.
+    """
+    if bounds is None:
+        bounds = bucket_bounds(df, [col], buckets)[col]
+    if not ascending:
+        bounds = sorted(-b for b in bounds)
     key = F.col(col) if ascending else -F.col(col)
     counts = (
         df.filter(F.col(col).isNotNull())
@@ -31,9 +55,6 @@ def rank_values(df: DataFrame, col: str, ascending: bool = True, buckets: int =
         .agg(F.count(F.lit(1)).alias("__n"))
         .withColumn("__k", key.cast("double"))
     )
-    probs = [i / buckets for i in range(1, buckets)]
-    found = counts.agg(F.percentile_approx("__k", probs, 10000).alias("b")).first()["b"] or []
-    bounds = sorted(set(float(b) for b in found))
     bucket = F.lit(0)
     if bounds:
         bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda x: x < F.col("__k")))
@@ -54,7 +75,9 @@ def rank_values(df: DataFrame, col: str, ascending: bool = True, buckets: int =
     )
 
 
-def with_rank(df: DataFrame, col: str, name: str, ascending: bool = True) -> DataFrame:
+def with_rank(
+    df: DataFrame, col: str, name: str, ascending: bool = True, bounds: list[float] | None = None
+) -> DataFrame:
     """``df`` plus column ``name``: the rank of ``col`` over the whole table (NULL for NULL)."""
-    ranks = rank_values(df, col, ascending).withColumnRenamed("rank", name)
+    ranks = rank_values(df, col, ascending, bounds=bounds).withColumnRenamed("rank", name)
     return df.join(ranks, col, "left")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.text import normalise_payment
 from ..functions.times import month_start, parse_sale_time, utc_date
 from ..schemas import REASON_UNKNOWN_STORE
+from ..session import checkpoint_dir
 from .lookup import attach_category, attach_region
-from .ranking import with_rank
+from .ranking import bucket_bounds, with_rank
 from .sales import exclude_guests
 
 
@@ -312,7 +313,9 @@ def customer_rfm(customer_summary: DataFrame, as_of, quantiles: int = 5) -> Data
     """Recency, frequency and monetary value per known customer, with quintile scores.
 
     score = 1 + floor(q * (rank - 1) / n), ranks shared by ties; ranks are
-    exact and computed without a global window (see :mod:`.ranking`).
+    exact and computed without a global window (see :mod:`.ranking`).  The
+    per-customer base is checkpointed once, so the cleaning job is not rerun
+    for each of the three ranks.
     """
     base = customer_summary.filter(F.col("last_purchase_date").isNotNull()).select(
         "customer_id",
@@ -320,10 +323,13 @@ def customer_rfm(customer_summary: DataFrame, as_of, quantiles: int = 5) -> Data
         F.col("lifetime_orders").cast("bigint").alias("frequency"),
         F.coalesce(F.col("lifetime_value").cast("double"), F.lit(0.0)).alias("monetary"),
     )
-    ranked = with_rank(base, "recency_days", "__r", ascending=False)
-    ranked = with_rank(ranked, "frequency", "__f")
-    ranked = with_rank(ranked, "monetary", "__m")
-    n = ranked.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    checkpoint_dir(base.sparkSession)
+    base = base.checkpoint(eager=True)
+    n = base.count()
+    bounds = bucket_bounds(base, ["recency_days", "frequency", "monetary"])
+    ranked = with_rank(base, "recency_days", "__r", ascending=False, bounds=bounds["recency_days"])
+    ranked = with_rank(ranked, "frequency", "__f", bounds=bounds["frequency"])
+    ranked = with_rank(ranked, "monetary", "__m", bounds=bounds["monetary"])
 
     def score(r):
         return (F.floor(F.lit(quantiles) * (F.col(r) - 1) / F.lit(max(n, 1))) + 1).cast("int")
