@@ -68,6 +68,9 @@ CASES = {
     "customer_rfm": (reports.customer_rfm, reports_sql.CUSTOMER_RFM_SQL),
     "customer_cohorts": (reports.customer_cohorts, reports_sql.CUSTOMER_COHORTS_SQL),
     "weekday_hour_profile": (reports.weekday_hour_profile, reports_sql.WEEKDAY_HOUR_PROFILE_SQL),
+    "catalog_price_changes": (reports.catalog_price_changes, reports_sql.CATALOG_PRICE_CHANGES_SQL),
+    "store_region_history": (reports.store_region_history, reports_sql.STORE_REGION_HISTORY_SQL),
+    "landing_delay_profile": (reports.landing_delay_profile, reports_sql.LANDING_DELAY_PROFILE_SQL),
     "csv_header_check": (raw.csv_header_check, raw_sql.CSV_HEADER_CHECK_SQL),
     "land_raw": (raw.land_raw, raw_sql.LAND_RAW_SQL),
     "write_partitioned": (raw.write_partitioned, raw_sql.WRITE_PARTITIONED_SQL),

@@ -378,3 +378,76 @@ def weekday_hour_profile(clean: DataFrame) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("transaction_count"), _net_sum())
     )
+
+
+def catalog_price_changes(catalog: DataFrame) -> DataFrame:
+    """Successive catalog versions of a product whose price or category changed.
+
+    Versions are the distinct (ingestion_ts, category, unit_price) rows of a
+    product in landing order; each row pairs a version with the one before
+    it.  The window per product holds only that product's versions.
+    """
+    versions = catalog.select("product_id", "ingestion_ts", "category", "unit_price").distinct()
+    w = Window.partitionBy("product_id").orderBy(
+        F.col("ingestion_ts").asc(), F.col("category").asc_nulls_last(), F.col("unit_price").asc_nulls_last()
+    )
+    paired = versions.select(
+        "product_id",
+        "ingestion_ts",
+        F.lag("category").over(w).alias("old_category"),
+        F.col("category").alias("new_category"),
+        F.lag("unit_price").over(w).alias("old_price"),
+        F.col("unit_price").alias("new_price"),
+        F.lag("ingestion_ts").over(w).alias("__prev"),
+    )
+    changed = ~F.col("old_category").eqNullSafe(F.col("new_category")) | ~F.col("old_price").eqNullSafe(
+        F.col("new_price")
+    )
+    price_change = F.col("new_price").try_cast("decimal(12,2)") - F.col("old_price").try_cast("decimal(12,2)")
+    return (
+        paired.filter(F.col("__prev").isNotNull() & changed)
+        .select(
+            "product_id",
+            F.col("ingestion_ts").alias("changed_at"),
+            "old_category",
+            "new_category",
+            "old_price",
+            "new_price",
+            price_change.cast("double").alias("price_change"),
+        )
+    )
+
+
+def store_region_history(store_list: DataFrame) -> DataFrame:
+    """Per store: snapshots seen, distinct regions over time, and the first and latest region.
+
+    Snapshots at the same time are ordered by region ascending, NULL last,
+    as in :func:`~tierflow.operators.dedup.latest_stores`.
+    """
+    micros = F.unix_micros("ingestion_ts")
+    region_order = [F.col("region").isNull(), F.col("region")]
+    return store_list.groupBy("store_id").agg(
+        F.countDistinct("ingestion_ts").alias("snapshots"),
+        F.count_distinct(F.col("region")).alias("regions"),
+        F.min_by("region", F.struct(micros, *region_order)).alias("first_region"),
+        F.min_by("region", F.struct(-micros, *region_order)).alias("latest_region"),
+    )
+
+
+def landing_delay_profile(clean: DataFrame) -> DataFrame:
+    """Clean lines and revenue by how many days after the sale they landed, per kind of drop.
+
+    The kind is read from the landing path: ``backfill`` for recovered
+    drops, ``resend`` for re-sent files, ``drop`` otherwise.
+    """
+    kind = (
+        F.when(F.col("source_file").contains("/backfill/"), F.lit("backfill"))
+        .when(F.col("source_file").contains("resend_"), F.lit("resend"))
+        .otherwise(F.lit("drop"))
+    )
+    lag = F.datediff(utc_date("ingestion_ts"), F.col("transaction_date")).cast("int")
+    return (
+        _dated(clean)
+        .groupBy(kind.alias("drop_kind"), lag.alias("lag_days"))
+        .agg(F.count(F.lit(1)).alias("transaction_count"), _net_sum())
+    )

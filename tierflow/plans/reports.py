@@ -168,3 +168,21 @@ def daily_sales_forecast(spark: SparkSession, root: str, horizon_days: int = 28)
     """Each store's daily net revenue forecast for the days after its last sale day."""
     _, clean = _clean(spark, root)
     return models.forecast_store_revenue(models.store_daily_series(clean), horizon_days)
+
+
+def catalog_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog versions whose price or category differ from the product's previous version."""
+    feeds = load_feeds(spark, root)
+    return ops.catalog_price_changes(feeds.catalog)
+
+
+def store_region_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per store: snapshots, distinct regions, first and latest region."""
+    feeds = load_feeds(spark, root)
+    return ops.store_region_history(feeds.store_list)
+
+
+def landing_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Clean lines and net revenue by landing delay in days and kind of drop."""
+    _, clean = _clean(spark, root)
+    return as_report(ops.landing_delay_profile(clean))

@@ -262,3 +262,34 @@ SELECT a.transaction_id, a.copies, v.versions, a.f AS first_ingestion_ts, a.l AS
        t.at_latest > 1 AS tied_latest
 FROM agg AS a JOIN v ON a.transaction_id = v.transaction_id JOIN t ON a.transaction_id = t.transaction_id
 """
+
+CATALOG_PRICE_CHANGES_SQL = """
+WITH v AS (SELECT DISTINCT product_id, ingestion_ts, category, unit_price FROM product_feed),
+p AS (SELECT product_id, ingestion_ts,
+             lag(category) OVER w AS old_category, category AS new_category,
+             lag(unit_price) OVER w AS old_price, unit_price AS new_price,
+             lag(ingestion_ts) OVER w AS prev
+      FROM v WINDOW w AS (PARTITION BY product_id ORDER BY ingestion_ts, category NULLS LAST, unit_price NULLS LAST))
+SELECT product_id, ingestion_ts AS changed_at, old_category, new_category, old_price, new_price,
+       CAST(TRY_CAST(new_price AS DECIMAL(12,2)) - TRY_CAST(old_price AS DECIMAL(12,2)) AS DOUBLE) AS price_change
+FROM p
+WHERE prev IS NOT NULL
+  AND (old_category IS DISTINCT FROM new_category OR old_price IS DISTINCT FROM new_price)
+"""
+
+STORE_REGION_HISTORY_SQL = """
+SELECT store_id, count(DISTINCT ingestion_ts) AS snapshots, count(DISTINCT region) AS regions,
+       arg_min_null(region, (epoch_us(ingestion_ts), region IS NULL, region)) AS first_region,
+       arg_min_null(region, (-epoch_us(ingestion_ts), region IS NULL, region)) AS latest_region
+FROM store_feed GROUP BY store_id
+"""
+
+LANDING_DELAY_PROFILE_SQL = with_clean(
+    """
+SELECT CASE WHEN contains(source_file, '/backfill/') THEN 'backfill'
+            WHEN contains(source_file, 'resend_') THEN 'resend' ELSE 'drop' END AS drop_kind,
+       CAST(date_diff('day', transaction_date, CAST(ingestion_ts AT TIME ZONE 'UTC' AS DATE)) AS INT) AS lag_days,
+       count(*) AS transaction_count, CAST(sum(net_amount) AS DOUBLE) AS net_revenue
+FROM clean WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+"""
+)
