@@ -19,6 +19,16 @@ def _clean(spark):
     return load_feeds(spark, sf_dir("sf0.01")).cleaned().clean
 
 
+def test_auc_matches_brute_force(spark):
+    # Made-up labels and scores with ties.
+    rows = [(1, 0.9), (0, 0.8), (1, 0.8), (0, 0.3), (1, 0.3), (0, 0.1), (0, 0.1), (1, 0.95)]
+    df = spark.createDataFrame(rows, "label int, s double")
+    pos = [s for y, s in rows if y == 1]
+    neg = [s for y, s in rows if y == 0]
+    want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert abs(models.auc(df, "label", F.col("s")) - want) < 1e-12
+
+
 def test_kmeans_is_a_fixed_point(spark):
     rfm = customer_rfm(customer_summary(_clean(spark)), dt.date(2026, 1, 1))
     seg = models.kmeans_segments(rfm, k=4)
@@ -38,12 +48,10 @@ def test_kmeans_is_a_fixed_point(spark):
 
 
 def test_churn_model_beats_recency_on_a_later_month(spark):
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-
     clean = _clean(spark)
     auc = models.churn_auc(clean, dt.date(2025, 10, 1), dt.date(2025, 11, 1), horizon_days=30)
     held_out = models.churn_labels(clean, dt.date(2025, 11, 1), 30)
-    recency_auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="recency_days").evaluate(held_out)
+    recency_auc = models.auc(held_out, "label", F.col("recency_days"))
     assert auc > recency_auc
     assert auc > 0.55
     scores = models.churn_scores(clean, dt.date(2026, 1, 1))
