@@ -39,6 +39,7 @@ CASES = {
     "silver_transactions": (silver.silver_transactions, silver_sql.SILVER_TRANSACTIONS_SQL),
     "silver_quarantine": (silver.silver_quarantine, silver_sql.SILVER_QUARANTINE_SQL),
     "reconcile_counts": (silver.reconcile_counts, silver_sql.RECONCILE_COUNTS_SQL),
+    "silver_dimensions": (silver.silver_dimensions, silver_sql.SILVER_DIMENSIONS_SQL),
     "duplicate_report": (silver.duplicate_report, reports_sql.DUPLICATE_REPORT_SQL),
     "daily_store_sales": (gold.daily_store_sales, gold_sql.DAILY_STORE_SALES_SQL),
     "category_performance": (gold.category_performance, gold_sql.CATEGORY_PERFORMANCE_SQL),

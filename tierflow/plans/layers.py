@@ -17,7 +17,6 @@ from ..operators.cleaning import OUTCOME, cleaned_from_tagged, tag_survivors
 from ..operators.dedup import latest_products, latest_stores
 from ..schemas import (
     GOLD_TABLES,
-    LANDED_FIELDS,
     REASON_INVALID,
     REASON_NULL_ID,
     REASON_UNKNOWN_STORE,
@@ -173,16 +172,3 @@ def run_gold(
 
 def read_gold(spark: SparkSession, out: str, name: str, fmt: str = "parquet") -> DataFrame:
     return writers.read_table(spark, gold_paths(out)[name], fmt)
-
-
-__all__ = [
-    "LANDED_FIELDS",
-    "run_silver",
-    "run_silver_dimensions",
-    "run_gold",
-    "read_silver",
-    "read_quarantine",
-    "read_gold",
-    "silver_paths",
-    "gold_paths",
-]

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import quality
-from ..operators import sales as ops
 from ..schemas import GOLD_TABLES
 from ..session import scratch_path
 from ..sources import serving
@@ -63,11 +60,3 @@ def conform_serving_types(spark: SparkSession, root: str, table: str = "customer
 def scan_serving(spark: SparkSession, as_of=DEFAULT_AS_OF, schema: str = serving.SERVING_SCHEMA) -> DataFrame:
     """The analyst query (top categories over the trailing 30 days) on the serving tables."""
     return serving.scan_serving(spark, as_of, schema=schema)
-
-
-def customer_summary_as_of(clean_source: DataFrame) -> DataFrame:
-    return ops.customer_summary(clean_source)
-
-
-def as_of_date(value) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))

@@ -195,3 +195,9 @@ def with_clean(select_sql: str) -> str:
 def with_clean_ctes(ctes: str, select_sql: str) -> str:
     """Like :func:`with_clean`, with further CTEs ``ctes`` after the cleaning ones."""
     return f"WITH {CLEAN_CTES}, {ctes}\n{select_sql}"
+
+SILVER_DIMENSIONS_SQL = f"""
+SELECT 'products' AS table_name, (SELECT count(*) FROM ({LATEST_PRODUCTS_SQL}) AS p) AS row_count
+UNION ALL
+SELECT 'stores', (SELECT count(*) FROM ({LATEST_STORES_SQL}) AS s)
+"""
