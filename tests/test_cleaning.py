@@ -98,3 +98,19 @@ def test_mean_rounds_half_up_exactly(spark):
     neg = spark.createDataFrame([(-0.01,), (-0.02,)], "v double").select(F.col("v").cast("decimal(18,2)").alias("v"))
     agg = neg.agg(F.sum("v").alias("s"), F.count("v").alias("n")).select(mean_to_cents("s", "n").cast("double"))
     assert agg.first()[0] == -0.02
+
+
+def test_serving_cast_raises_instead_of_losing_a_value(spark):
+    import pytest
+
+    from tierflow.sources.serving import conform_serving_types
+
+    # Made-up summary row whose lifetime value does not fit NUMERIC(14,2).
+    df = spark.createDataFrame(
+        [("C1", 3, 1.0e13, dt.date(2025, 1, 2), dt.date(2025, 1, 1))],
+        "customer_id string, lifetime_orders bigint, lifetime_value double, last_purchase_date date, first_purchase_date date",
+    )
+    with pytest.raises(Exception, match="does not fit"):
+        conform_serving_types(df, "customer_summary").collect()
+    ok = conform_serving_types(df.withColumn("lifetime_value", F.lit(12.5)), "customer_summary").first()
+    assert ok.lifetime_orders == 3 and float(ok.lifetime_value) == 12.5

@@ -76,3 +76,35 @@ def test_top_categories_is_a_bounded_top_k(spark):
     perf = ops.category_performance(feeds.cleaned().clean, feeds.current_products)
     plan = _plan(ops.top_categories(perf, dt.date(2026, 1, 1)))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from tierflow.operators.cleaning import as_report, clean_sales
+
+    from .fixtures import LANDED_DDL
+
+    # Made-up lines: one store holds a third of all lines and one id is re-sent
+    # thousands of times.
+    rows = []
+    for i in range(3000):
+        store = "STR001" if i % 3 == 0 else f"STR{2 + i % 7:03d}"
+        rows.append((f"T{i}", store, "P1", 1, 2.0, 0, "2025-01-01T10:00:00", "CARD", f"C{i % 50}", "f", dt.datetime(2025, 1, 2)))
+    for j in range(1500):
+        rows.append(("HOT", "STR001", "P1", 1 + j % 3, 2.0, 0, "2025-01-01T11:00:00", "CARD", "C1", "f", dt.datetime(2025, 1, 2) + dt.timedelta(seconds=j)))
+    sales = spark.createDataFrame(rows, LANDED_DDL).repartition(8)
+    products = spark.createDataFrame([("P1", "Home", 2.0, dt.datetime(2025, 1, 1))], "product_id string, category string, unit_price double, ingestion_ts timestamp")
+    stores = spark.createDataFrame([(f"STR{k:03d}", "s", "North", "2020-01-01", dt.datetime(2025, 1, 1)) for k in range(1, 10)], "store_id string, store_name string, region string, opened_date string, ingestion_ts timestamp")
+    clean = clean_sales(sales, products, stores).clean
+    assert clean.filter(F.col("transaction_id") == "HOT").first().quantity == 1 + 1499 % 3
+    out = ops.daily_store_sales(clean)
+    got = {r.store_id: r.transaction_count for r in as_report(out).collect()}
+    assert got["STR001"] == 1000 + 1 and sum(got.values()) == 3001
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "partial_sum" in plan and "partial_count" in plan
+    assert plan.count("WindowGroupLimit") >= 2

@@ -7,6 +7,8 @@ returns the rows it wrote per table, as observed on the writes.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from ..schemas import (
 from ..sources import writers
 from .inputs import Feeds
 
+log = logging.getLogger("tierflow")
+
 SILVER_EXACT_SCHEMA = T.StructType(
     [
         T.StructField("transaction_id", T.StringType()),
@@ -116,7 +120,7 @@ def run_silver(spark: SparkSession, feeds: Feeds, out: str, batch_id: str, fmt:
     finally:
         tagged.unpersist()
     survivors = clean_rows + q["invalid"] + q["unknown_store"]
-    return {
+    counts = {
         "raw": raw,
         "clean": clean_rows,
         "quarantined": q[writers.ROWS],
@@ -125,6 +129,8 @@ def run_silver(spark: SparkSession, feeds: Feeds, out: str, batch_id: str, fmt:
         "unknown_store": q["unknown_store"],
         "duplicates": raw - q["null_id"] - survivors,
     }
+    log.info("silver transactions: %s", counts)
+    return counts
 
 
 def read_silver(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:

@@ -17,15 +17,24 @@ from ..session import checkpoint_dir
 SERVING_SCHEMA = "gold"
 
 
+def _checked_cast(name: str, sql_type: str):
+    """Cast that raises on a value the target type cannot hold, whatever the ANSI setting."""
+    c = F.col(name)
+    if sql_type == "string":
+        return c.cast(sql_type)
+    lost = c.isNotNull() & c.try_cast(sql_type).isNull()
+    message = F.concat(F.lit(f"value of {name} does not fit {sql_type}: "), c.cast("string"))
+    return F.when(lost, F.raise_error(message)).otherwise(c.try_cast(sql_type)).cast(sql_type)
+
+
 def conform_serving_types(df: DataFrame, table: str) -> DataFrame:
     """Columns in serving order, cast to serving types.
 
-    Casts follow ANSI rules (Spark's default), so a value that does not
-    fit raises an error instead of becoming NULL.  Run only after the
-    table's constraint checks pass.
+    A value that does not fit its serving type raises an error instead of
+    becoming NULL.  Run only after the table's constraint checks pass.
     """
     cols = SERVING_TABLES[table]["columns"]
-    return df.select(*[F.col(name).cast(sql_type).alias(name) for name, sql_type in cols])
+    return df.select(*[_checked_cast(name, sql_type).alias(name) for name, sql_type in cols])
 
 
 def _ddl(table: str) -> str:
