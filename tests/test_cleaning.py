@@ -1,4 +1,4 @@
-"""The cleaning rules on hand-made lines, including the cases of the original unit tests."""
+"""The cleaning rules on hand-made lines: validity, latest version, amounts, guest default, edge cases."""
 
 from __future__ import annotations
 

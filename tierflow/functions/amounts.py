@@ -40,11 +40,6 @@ def net_amount(gross: Column, discount_pct: Column | str) -> Column:
     return F.round(gross * factor, 2).cast(AMOUNT_TYPE)
 
 
-def to_double(col: Column | str) -> Column:
-    """The double nearest to an exact decimal."""
-    return _col(col).cast("double")
-
-
 def mean_to_cents(total: str, n: str) -> Column:
     """Exact mean of ``n`` cent amounts summing to ``total``, rounded half-up to cents.
 

@@ -27,9 +27,3 @@ def path_date(path: Column | str) -> Column:
     """The ``YYYY-MM-DD`` of the ``date=`` segment of a landing path, as text."""
     c = F.col(path) if isinstance(path, str) else path
     return F.regexp_extract(c, r"date=(\d{4}-\d{2}-\d{2})", 1)
-
-
-def file_name(path: Column | str) -> Column:
-    """Last element of a path."""
-    c = F.col(path) if isinstance(path, str) else path
-    return F.element_at(F.split(c, "/"), -1)

@@ -8,7 +8,6 @@ a shared file system every executor can reach.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,10 +61,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder (used only for files written by Python on the driver)."""
-    p = local_path(path)
-    os.makedirs(p, exist_ok=True)
-    return p
