@@ -195,3 +195,21 @@ def test_empty_drop_folder_gives_empty_scan(spark):
     with open(rel, "w") as handle:
         handle.write(HEADER + "\n")
     assert drops.scan_drops(spark, root).count() == 0
+
+
+def test_serving_tables_follow_the_requested_root(spark):
+    from tierflow.sources import serving
+
+    a = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    b = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.createDataFrame(
+        [("C1", 2, 10.5, None, None)],
+        "customer_id string, lifetime_orders bigint, lifetime_value double, first_purchase_date date, last_purchase_date date",
+    )
+    serving.create_serving_tables(spark, a, "gold_roots")
+    serving.load_serving_table(spark, rows, "customer_summary", "gold_roots")
+    serving.create_serving_tables(spark, b, "gold_roots")
+    assert serving.read_serving_table(spark, "customer_summary", "gold_roots").count() == 0
+    serving.load_serving_table(spark, rows, "customer_summary", "gold_roots")
+    assert spark.read.parquet(b + "/customer_summary").count() == 1
+    assert spark.read.parquet(a + "/customer_summary").count() == 1

@@ -41,14 +41,32 @@ def _ddl(table: str) -> str:
     return ", ".join(f"{name} {sql_type}" for name, sql_type in SERVING_TABLES[table]["columns"])
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next((r["data_type"] for r in rows if r["col_name"] == "Location"), None)
+
+
+def _same_path(a: str | None, b: str) -> bool:
+    def bare(p: str) -> str:
+        return p.replace("file://", "").replace("file:", "").rstrip("/")
+
+    return a is not None and bare(a) == bare(b)
+
+
 def create_serving_tables(spark: SparkSession, serving_root: str, schema: str = SERVING_SCHEMA) -> None:
-    """Create the serving schema and the four serving tables if they are absent."""
+    """Create the serving schema and the four serving tables if they are absent.
+
+    A table the session already knows under another root is pointed at
+    ``serving_root``, so loads always land where the caller asked.
+    """
     base = serving_root.rstrip("/")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{base}'")
     for table in SERVING_TABLES:
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {schema}.{table} ({_ddl(table)}) USING parquet LOCATION '{base}/{table}'"
-        )
+        name, path = f"{schema}.{table}", f"{base}/{table}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(table)}) USING parquet LOCATION '{path}'")
+        if not _same_path(_location(spark, name), path):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
 
 
 def load_serving_table(spark: SparkSession, df: DataFrame, table: str, schema: str = SERVING_SCHEMA) -> int:
