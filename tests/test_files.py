@@ -213,3 +213,23 @@ def test_serving_tables_follow_the_requested_root(spark):
     serving.load_serving_table(spark, rows, "customer_summary", "gold_roots")
     assert spark.read.parquet(b + "/customer_summary").count() == 1
     assert spark.read.parquet(a + "/customer_summary").count() == 1
+
+
+def test_rerunning_a_batch_changes_nothing(spark):
+    from tierflow.plans import layers
+    from tierflow.plans.inputs import load_feeds
+
+    feeds = load_feeds(spark, sf_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = layers.run_silver(spark, feeds, out, batch_id="b1")
+    q1 = normalised(layers.read_quarantine(spark, out).collect())
+    s1 = normalised(as_report(layers.read_silver(spark, out)).collect())
+    again = layers.run_silver(spark, feeds, out, batch_id="b1")
+    assert again == first
+    assert normalised(layers.read_quarantine(spark, out).collect()) == q1
+    assert normalised(as_report(layers.read_silver(spark, out)).collect()) == s1
+    layers.run_silver(spark, feeds, out, batch_id="b2")
+    both = layers.read_quarantine(spark, out)
+    assert {r.batch_id for r in both.select("batch_id").distinct().collect()} == {"b1", "b2"}
+    assert both.filter(F.col("batch_id") == "b1").count() == first["quarantined"]
+    assert first["raw"] == first["clean"] + first["quarantined"] + first["duplicates"]

@@ -108,3 +108,17 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "partial_sum" in plan and "partial_count" in plan
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_date_filters_prune_the_silver_layout(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tierflow.plans import layers
+
+    feeds = load_feeds(spark, sf_dir("sf0.001"))
+    out = scratch_dir + "/pruned"
+    layers.run_silver(spark, feeds, out, batch_id="b1")
+    one_day = layers.read_silver(spark, out).filter(F.col("transaction_date") == F.lit("2025-06-01").cast("date"))
+    plan = _plan(one_day)
+    filters = plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert "transaction_date" in filters
