@@ -64,6 +64,7 @@ def test_heavy_hitters_report_every_large_product(spark):
 
 
 def test_heavy_hitters_with_few_counters_stay_within_bound(spark):
+    # Made-up keys: fifty ordinary ones and one that holds about 13% of the weight.
     rows = [(f"k{i % 50}", 1 + (i % 7)) for i in range(5000)] + [("hot", 1)] * 3000
     df = spark.createDataFrame(rows, "key string, w int").repartition(7)
     total = sum(w for _, w in rows)

@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "list":
         print("\n".join(sorted(named_jobs())))
         return 0
-    spark = spark or SparkSession.builder.appName("tierflow").getOrCreate()
+    spark = spark or SparkSession.builder.appName("tierflow").config("spark.ui.enabled", "false").getOrCreate()
     if args.command == "refresh":
         result = refresh.refresh_from_files(
             spark,
