@@ -101,17 +101,26 @@ class SalesLedger:
         return derive_columns(backfill_price(valid, latest_products(self.catalog)))
 
     def apply(self, batch: DataFrame, commit: int) -> Changes:
-        """Merge ``batch`` into the state of the last commit before ``commit``; write snapshot ``commit``."""
+        """Merge ``batch`` into the state of the last commit before ``commit``; write snapshot ``commit``.
+
+        Only ids present in the batch can change, so the deduplication
+        window runs over their stored and new versions alone; every other
+        stored winner passes through an anti-join on the batch's ids (a
+        broadcast when the batch is small), so the state is never shuffled.
+        The batch's ids and their previous winners are batch-sized and are
+        checkpointed once, as every later step of the commit reads them.
+        """
         previous, _ = self.last_commit(before=commit)
         old = self.state(previous)
         keyed = batch.filter(F.col("transaction_id").isNotNull()).select(*LANDED_FIELDS)
-        merged = tag_survivors(old.select(*LANDED_FIELDS).unionByName(keyed), self.store_list)
-        writers.overwrite(merged, self._snapshot_path(commit))
+        ids = keyed.select("transaction_id").distinct().checkpoint(eager=True)
+        before = old.join(ids, "transaction_id", "left_semi").checkpoint(eager=True)
+        winners = tag_survivors(before.select(*LANDED_FIELDS).unionByName(keyed), self.store_list)
+        untouched = old.join(ids, "transaction_id", "left_anti")
+        writers.overwrite(untouched.unionByName(winners), self._snapshot_path(commit))
         new = self.state(commit)
-        ids = keyed.select("transaction_id").distinct()
-        cols = LANDED_FIELDS + [OUTCOME]
-        before = old.join(ids, "transaction_id", "left_semi")
         after = new.join(ids, "transaction_id", "left_semi")
+        cols = LANDED_FIELDS + [OUTCOME]
         diff = (
             before.select("transaction_id", F.struct(*cols).alias("__old"))
             .join(after.select("transaction_id", F.struct(*cols).alias("__new")), "transaction_id", "full")
