@@ -17,6 +17,8 @@ from ..sources.lineage import timestamp_literal
 from . import layers
 from .inputs import Feeds, load_feeds
 
+# Reporting date used when a caller passes none: the close of the 2025 trading
+# year. Trailing windows and the freshness gate are measured back from it.
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 

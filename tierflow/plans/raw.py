@@ -9,10 +9,10 @@ from ..operators.cleaning import as_report
 from ..session import configure, scratch_path
 from ..sources import drops, files, tables, writers
 from . import layers
+from .gold import DEFAULT_AS_OF
 from .inputs import load_feeds
 from .refresh import refresh_from_feeds, tables_frame
 
-DEFAULT_AS_OF = "2026-01-01"
 
 
 def land_raw(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import approx, models
 from ..operators import reports as ops
 from ..operators import sales
 from ..operators.cleaning import as_report
+from .gold import DEFAULT_AS_OF
 from .inputs import load_feeds
 
-DEFAULT_AS_OF = dt.date(2026, 1, 1)
 
 
 def _clean(spark: SparkSession, root: str):
