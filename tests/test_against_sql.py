@@ -41,6 +41,7 @@ CASES = {
     "reconcile_counts": (silver.reconcile_counts, silver_sql.RECONCILE_COUNTS_SQL),
     "silver_dimensions": (silver.silver_dimensions, silver_sql.SILVER_DIMENSIONS_SQL),
     "duplicate_report": (silver.duplicate_report, reports_sql.DUPLICATE_REPORT_SQL),
+    "store_rejection_rate": (silver.store_rejection_rate, silver_sql.STORE_REJECTION_RATE_SQL),
     "daily_store_sales": (gold.daily_store_sales, gold_sql.DAILY_STORE_SALES_SQL),
     "category_performance": (gold.category_performance, gold_sql.CATEGORY_PERFORMANCE_SQL),
     "customer_summary": (gold.customer_summary, gold_sql.CUSTOMER_SUMMARY_SQL),

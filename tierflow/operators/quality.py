@@ -160,3 +160,20 @@ def quality_alerts(freshness: DataFrame, constraints: DataFrame, alert_time) ->
             "check %s failed on table %s (%d violations)", F.col("check_name"), F.col("table_name"), F.col("violations")
         ).alias("message"),
     )
+
+
+def store_rejection_rate(tagged: DataFrame) -> DataFrame:
+    """Per store id as landed and landing month: deduplicated lines, rejected lines and their share.
+
+    Lines with a NULL transaction id are not deduplicated and are left out;
+    a NULL store id is a group of its own.
+    """
+    month = F.trunc(F.to_date("ingestion_ts"), "month")
+    return (
+        tagged.groupBy("store_id", month.alias("landing_month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col(OUTCOME).isNotNull()).alias("rejected"),
+        )
+        .withColumn("rejected_share", F.col("rejected") / F.col("lines"))
+    )

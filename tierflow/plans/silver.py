@@ -153,3 +153,10 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     from ..operators.quality import duplicate_report as report
 
     return report(_landed(spark, root))
+
+
+def store_rejection_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each store's deduplicated lines rejected by the cleaning rules, per landing month."""
+    from ..operators.quality import store_rejection_rate as rate
+
+    return rate(load_feeds(spark, root).cleaned().tagged)

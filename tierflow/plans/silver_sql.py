@@ -201,3 +201,12 @@ SELECT 'products' AS table_name, (SELECT count(*) FROM ({LATEST_PRODUCTS_SQL}) A
 UNION ALL
 SELECT 'stores', (SELECT count(*) FROM ({LATEST_STORES_SQL}) AS s)
 """
+
+STORE_REJECTION_RATE_SQL = with_clean(
+    """
+SELECT store_id, CAST(date_trunc('month', CAST(ingestion_ts AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS landing_month,
+       count(*) AS lines, count(rejection_reason) AS rejected,
+       count(rejection_reason) / count(*) AS rejected_share
+FROM tagged GROUP BY 1, 2
+"""
+)
