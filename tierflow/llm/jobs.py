@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import bpe, chat, exact, mixing, near, repeats, secrets, tokenfile, toxicity
+from . import bpe, chat, exact, mixing, near, repeats, secrets, tokenfile, toxicity, vectors
 from .frames import document_key
 
 #: Closes each document in token files.
@@ -145,6 +145,12 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    table = read_table(spark, tables, "embeddings")
+    return vectors.nearest_neighbours(table, table.filter("vec_id % 100 = 0"), k=10)
+
+
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Component of each document under links of 85% shared shingles."""
     found = near.near_copies(read_table(spark, tables, "documents"), percent=85)
