@@ -41,7 +41,7 @@ DECODED_ROWS = 1000
 LETTER, NUMBER, OTHER, SPACE = range(4)
 
 #: Finished words kept in memory by one Python worker before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 
 def byte_letters() -> dict[str, int]:
