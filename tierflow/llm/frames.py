@@ -34,3 +34,24 @@ def lower_ascii(text: Column) -> Column:
 def uniform(*columns: Column | str, seed: int) -> Column:
     """A number from 0 up to 1 that depends on nothing but the given values and the seed."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
+
+
+#: Bits of the filter in :func:`rows_of`; as bytes it is 1 MB at any size of the tables.
+FILTER_BITS = 1 << 23
+
+
+def rows_of(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among ``keys``, without moving most of the others.
+
+    A bitmap of hashed keys has a fixed size, so it goes to every task and drops
+    rows where they are read.  The few that pass by chance go in the join.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    bits = keys.groupBy(F.bitmap_bucket_number(place).alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("__bits")
+    )
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("__bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    set_ = F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1
+    near = df.withColumn("__bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "__bucket").filter(set_)
+    return near.drop("__bucket", "__bits").join(keys.select(key), key, "left_semi")

@@ -4,15 +4,14 @@ Each text has a signature of ``HASHES`` minima over its word shingles.  The
 forest is several sorted orders of the signatures, each starting at another
 value.  Texts that share the first values of an order form a region of it; in a
 region, sorted neighbours have the longest common prefix, so the depth at which
-texts are compared adapts to how dense the region is.  Candidates are
+texts are compared adapts to how dense the region is.  Candidates of a text are
 
-* sorted neighbours within a region, and
-* each text with its region's centres, the texts found in the fullest regions:
+* its sorted neighbours, those met in the most orders first, and
+* the centres of its regions, texts that many others share regions with:
   edited copies resemble their original more than each other.
 
-So the candidates of a region grow with its texts, not with their square.  Candidates
-whose signatures agree are confirmed on their full sets: first each text with
-its best partner, then whatever still joins different components.
+Candidates therefore grow with the texts of a region, not with their square.
+They are confirmed on full sets of shingles, and links join texts to components.
 """
 
 from __future__ import annotations
@@ -22,12 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from .components import components
-from .frames import document_key, settled
+from .frames import document_key, rows_of, settled
 from .textarrays import blocks, mix, words
 
 WORDS = 5
@@ -35,8 +34,8 @@ HASHES = 64
 #: Values that two texts must share at the beginning of an order to meet in it.
 DEPTH = 4
 ORDERS = HASHES // DEPTH
-#: Centres of each region that all of its texts are compared with.
-CENTRES = 4
+#: Centres, and neighbours, that each text is compared with.
+PARTNERS = 8
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,7 +97,7 @@ def _sketch(docs: DataFrame) -> DataFrame:
 
 
 def _neighbours(regions: DataFrame) -> DataFrame:
-    """Pairs of documents next to each other in the sorted order of their region."""
+    """Pairs of documents next to each other in the sorted order of their region, and how many values agree."""
     document = regions.schema["document"].dataType
     schema = StructType(
         [
@@ -106,6 +105,7 @@ def _neighbours(regions: DataFrame) -> DataFrame:
             StructField("rest", BinaryType()),
             StructField("a", document),
             StructField("b", document),
+            StructField("agreement", LongType()),
         ]
     )
 
@@ -121,7 +121,8 @@ def _neighbours(regions: DataFrame) -> DataFrame:
             region = table.column("region").to_numpy()
             same = pa.array(region[1:] == region[:-1])
             before, after = table.slice(0, len(table) - 1).filter(same), table.slice(1).filter(same)
-            made = [before.column("region"), before.column("rest"), before.column("document"), after.column("document")]
+            agreeing = pa.array(_agreement(before.column("rest"), after.column("rest")))
+            made = [before.column(c) for c in ("region", "rest", "document")] + [after.column("document"), agreeing]
             yield from pa.table(made, names).to_batches()
             last = batch.slice(len(batch) - 1)
         if last is not None:
@@ -131,18 +132,24 @@ def _neighbours(regions: DataFrame) -> DataFrame:
     pairs = settled(ordered.select("region", "rest", "document").mapInArrow(pair, schema), "neighbours")
     # Where a partition ends, its last row and the next one's first are neighbours too.
     across = Window.partitionBy("region").orderBy("rest", "a")
-    ends = pairs.filter("b IS NULL").withColumn("b", F.lead("a").over(across)).filter("b IS NOT NULL")
-    return pairs.filter("b IS NOT NULL").unionByName(ends).select("a", "b")
+    ends = pairs.filter("b IS NULL").withColumns({"b": F.lead("a").over(across), "agreement": F.lit(HASHES).cast("long")})
+    return pairs.unionByName(ends).filter("b IS NOT NULL").select("a", "b", "agreement")
+
+
+def _agreement(one: pa.ChunkedArray, other: pa.ChunkedArray) -> np.ndarray:
+    """Number of equal values of each two signatures."""
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, HASHES) for x in (one, other))
+    return (a == b).sum(axis=1)
 
 
 def _unpaired(row: pa.RecordBatch, names: list[str]) -> list[pa.RecordBatch]:
     documents = row.column("document")
-    made = [row.column("region"), row.column("rest"), documents, pa.nulls(1, documents.type)]
+    made = [row.column("region"), row.column("rest"), documents, pa.nulls(1, documents.type), pa.nulls(1, pa.int64())]
     return [pa.RecordBatch.from_arrays(made, names)]
 
 
 def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of texts that meet in the forest and whose signatures agree."""
+    """Pairs ``a`` < ``b`` of texts that the forest brings together."""
     order = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order")
     size = 4 * DEPTH
     head = F.substring("signature", F.col("order") * size + 1, F.lit(size))
@@ -153,31 +160,29 @@ def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
     weight = regions.groupBy("document").agg(F.sum("n").alias("weight"))
     fullest = Window.partitionBy("region").orderBy(F.desc("weight"), "document")
     centres = regions.select("region", "document").join(weight, "document").withColumn("place", F.row_number().over(fullest))
-    centres = centres.filter(F.col("place") <= CENTRES).select("region", F.col("document").alias("b"))
-    central = regions.join(centres, "region").select(F.col("document").alias("a"), "b")
+    centres = centres.filter(F.col("place") <= PARTNERS).select("region", F.col("document").alias("b"), "weight")
+    central = regions.join(centres, "region").filter("document != b").select(F.col("document").alias("a"), F.struct("weight", "b").alias("centre"))
 
     at = F.col("order") * size
-    rest = F.concat(
-        F.substring("signature", at + 1, F.lit(4 * HASHES)), F.substring("signature", F.lit(1), at)
-    )
+    rest = F.concat(F.substring("signature", at + 1, F.lit(4 * HASHES)), F.substring("signature", F.lit(1), at))
     ordered = regions.join(texts.select("document", "signature"), "document").select("region", rest.alias("rest"), "document")
-    pairs = central.unionByName(_neighbours(ordered)).filter("a != b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
+    # Signatures of texts that are similar enough agree in fewer values once in 300,000 times.
     least = HASHES * similarity - 4.5 * math.sqrt(HASHES * similarity * (1 - similarity))
+    beside = _neighbours(ordered).filter(F.col("agreement") >= least)
+    turned = beside.select(F.col("b").alias("a"), F.struct("agreement", F.col("a").alias("b")).alias("neighbour"))
+    beside = beside.select("a", F.struct("agreement", "b").alias("neighbour")).unionByName(turned)
 
-    @F.arrow_udf("int")
-    def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
-        one, other = (np.frombuffer(b"".join(x.to_pylist()), np.uint32).reshape(-1, HASHES) for x in (a, b))
-        return pa.array((one == other).sum(axis=1).astype(np.int32))
+    # A text is in as many regions as there are orders, so these lists are short.
+    def best(found: str) -> Column:
+        """Partners met in the most regions, and of those the ones with the highest score."""
+        meetings = lambda all_, x: F.size(F.filter(all_, lambda y: y == x))
+        counted = lambda all_: F.transform(F.array_distinct(all_), lambda x: F.struct(meetings(all_, x).alias("n"), x.alias("x")))
+        return F.slice(F.sort_array(counted(F.col(found)), asc=False), 1, PARTNERS)["x"]["b"]
 
-    signed = pairs
-    for side in ("a", "b"):
-        signed = signed.join(
-            texts.select(F.col("document").alias(side), F.col("signature").alias(f"signature_{side}")), side
-        )
-    scored = signed.select("a", "b", agreement("signature_a", "signature_b").alias("agreement"))
-    return settled(scored.filter(F.col("agreement") >= least), "candidates")
+    partners = central.unionByName(beside, allowMissingColumns=True).groupBy("a")
+    partners = partners.agg(F.collect_list("centre").alias("centres"), F.collect_list("neighbour").alias("neighbours"))
+    pairs = partners.select("a", F.explode(F.concat(best("centres"), best("neighbours"))).alias("b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -215,8 +220,7 @@ def near_copies(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text
         .agg(F.min("document").alias("document"), F.first("signature").alias("signature")),
         "texts",
     )
-    candidates = _candidates(texts, percent / 100)
-
+    candidates = settled(_candidates(texts, percent / 100), "candidates")
     involved = settled(candidates.select(F.explode(F.array("a", "b")).alias("document")).distinct(), "involved")
 
     @F.arrow_udf("binary")
@@ -228,20 +232,10 @@ def near_copies(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text
                 made += [np.sort(sets[i:j]).tobytes() for i, j in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.array(made, pa.binary())
 
-    sets = keyed.join(involved, "document").dropDuplicates(["document"])
+    sets = rows_of(keyed, involved, "document").dropDuplicates(["document"])
     sets = settled(sets.select("document", full_set("text").alias("shingles")), "shingle-sets")
 
-    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    best = candidates.select(F.explode(F.array(F.struct("a", "b"), turned)).alias("x"), "agreement")
-    best = best.groupBy("x.a").agg(F.max_by("x.b", F.struct("agreement", "x.b")).alias("b"))
-    best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = _confirmed(best, sets, percent)
-    labels = components(links)
-    apart = candidates
-    for side in ("a", "b"):
-        apart = apart.join(labels.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
-    apart = apart.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b").join(best, ["a", "b"], "left_anti")
-    labels = components(links.unionByName(_confirmed(apart, sets, percent)))
+    labels = components(_confirmed(candidates, sets, percent))
 
     speakers = texts.select("set", "n_shingles", F.col("document").alias("speaker"))
     component = F.coalesce("component", "speaker", "document")
