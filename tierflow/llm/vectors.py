@@ -25,6 +25,8 @@ from .frames import settled, uniform
 
 #: Vectors from which centroids are learnt; of more, a random part of about this size.
 SAMPLE_ROWS = 50_000
+#: Sampled vectors for each centroid, as far as ``SAMPLE_ROWS`` goes.
+SAMPLE_FOR_EACH = 64
 #: Vectors for each centroid, as long as there are no more than ``MOST_CENTROIDS``.
 LIST_ROWS = 256
 MOST_CENTROIDS = 8192
@@ -32,7 +34,6 @@ MOST_CENTROIDS = 8192
 PART_ROWS = 1024
 
 GRAPH_LINKS = 16
-BEAM = 64
 REPLICAS = 4
 #: A vector joins lists whose centroid is at most this much farther than its nearest one.
 REPLICA_RATIO = 1.1
@@ -48,17 +49,17 @@ class Centroids:
     points: np.ndarray
     links: np.ndarray
 
-    def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``BEAM`` near centroids of each vector, nearest first, and the distances.
+    def nearest(self, vectors: np.ndarray, beam_width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Up to ``beam_width`` near centroids of each vector, nearest first, and the distances.
 
         All vectors walk the graph together: each keeps the nearest centroids seen
         and looks at their neighbours, until no vector finds a nearer one.
         """
-        count, width = len(self.points), min(BEAM, len(self.points))
+        count, width = len(self.points), min(beam_width, len(self.points))
         beam = np.tile(np.linspace(0, count - 1, width).astype(np.int64), (len(vectors), 1))
         far = self._distances(vectors, beam)
         while True:
-            seen = np.concatenate([beam, self.links[beam[:, : max(1, BEAM // 4)]].reshape(len(vectors), -1)], axis=1)
+            seen = np.concatenate([beam, self.links[beam[:, : max(1, width // 4)]].reshape(len(vectors), -1)], axis=1)
             seen.sort(axis=1)
             away = self._distances(vectors, seen)
             away[:, 1:][seen[:, 1:] == seen[:, :-1]] = np.inf
@@ -116,7 +117,7 @@ def _lists(rows: DataFrame, centroids: Centroids, most: int, ratio: float, least
             made = []
             for first in range(0, len(batch), 1024):
                 part = batch[first : first + 1024]
-                at, away = centroids.nearest(_matrix(part))
+                at, away = centroids.nearest(_matrix(part), max(16, most + 16))
                 counts = np.clip((away <= ratio * away[:, :1] + 1e-12).sum(axis=1), least, most)
                 made += [lists[:n].tolist() for lists, n in zip(at, counts, strict=True)]
             yield pa.array(made, pa.list_(pa.int32()))
@@ -162,10 +163,11 @@ def nearest_neighbours(
     stored = settled(distinct.withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1), "vectors")
     singles = stored.filter("copy = 1").select("id", "vector")
     count = singles.count()
-    share = SAMPLE_ROWS / count
+    lists = min(-(-count // LIST_ROWS), MOST_CENTROIDS)
+    share = min(SAMPLE_ROWS, max(lists * SAMPLE_FOR_EACH, 1000)) / count
     sample = singles if share >= 1 else singles.filter(uniform("id", seed=5) < share)
     # At most MOST_CENTROIDS points: small enough to travel with every task.
-    centroids = _fit(sample, min(-(-count // LIST_ROWS), MOST_CENTROIDS))
+    centroids = _fit(sample, lists)
 
     posted = settled(_lists(stored.select("id", "vector"), centroids, REPLICAS, REPLICA_RATIO), "posting-lists")
     askers = asked.groupBy("vector").agg(F.min("query_id").alias("id"))
