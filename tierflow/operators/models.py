@@ -95,6 +95,8 @@ def kmeans_segments(rfm: DataFrame, k: int = 4, max_iter: int = 200) -> DataFram
             centres = new
             if moved <= 1e-12 and len(means) == k:
                 break
+        else:
+            raise RuntimeError(f"customer segments still moved after {max_iter} passes")
         return _assign(segment_features(rfm), centres).select(
             "customer_id", "segment", F.sqrt("__sq").alias("distance")
         )
@@ -207,6 +209,8 @@ class LogisticModel:
             self.coef = list(np.array(self.coef) + step)
             if float(np.max(np.abs(step))) < 1e-8:
                 break
+        else:
+            raise RuntimeError(f"the model had not converged after {self.max_iter} passes")
         return self
 
     def probability(self):

@@ -17,8 +17,7 @@ from ..functions.text import default_guest as guest_expr
 from ..functions.times import parse_sale_time, utc_date
 from ..operators import dedup, lookup, validate
 from ..operators.cleaning import as_report
-from ..schemas import LANDED_FIELDS, SILVER_FIELDS
-from ..sources import writers
+from ..schemas import LANDED_FIELDS
 from ..session import scratch_path
 from .inputs import load_feeds
 from . import layers
@@ -118,7 +117,7 @@ def silver_transactions(spark: SparkSession, root: str, out: str | None = None)
     """Run the cleaning job and return the clean table it wrote (money as double)."""
     out = out or scratch_path(spark, "silver")
     layers.run_silver(spark, load_feeds(spark, root), out, batch_id="batch-0001")
-    return as_report(writers.read_table(spark, layers.silver_paths(out)["transactions"]).select(*SILVER_FIELDS))
+    return as_report(layers.read_silver(spark, out))
 
 
 def silver_quarantine(
@@ -127,7 +126,7 @@ def silver_quarantine(
     """Run the cleaning job and return the rejected lines of its batch."""
     out = out or scratch_path(spark, "silver")
     layers.run_silver(spark, load_feeds(spark, root), out, batch_id=batch_id)
-    table = writers.read_table(spark, layers.silver_paths(out)["quarantine"])
+    table = layers.read_quarantine(spark, out)
     return table.filter(F.col("batch_id") == batch_id).select(*LANDED_FIELDS, "rejection_reason", "batch_id")
 
 
