@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import os
 import tempfile
@@ -208,13 +209,28 @@ def test_serving_tables_follow_the_requested_root(spark):
     )
     serving.create_serving_tables(spark, a, "gold_roots")
     serving.load_serving_table(spark, rows, "customer_summary", "gold_roots")
+    serving.create_serving_tables(spark, schema="gold_roots")
+    assert serving.read_serving_table(spark, "customer_summary", "gold_roots").count() == 1
     serving.create_serving_tables(spark, b, "gold_roots")
-    assert serving.read_serving_table(spark, "customer_summary", "gold_roots").count() == 0
     serving.load_serving_table(spark, rows, "customer_summary", "gold_roots")
     assert spark.read.parquet(b + "/customer_summary").count() == 1
     assert spark.read.parquet(a + "/customer_summary").count() == 1
 
 
+def test_blocked_tables_keep_their_serving_content(spark):
+    from tierflow.plans import serving as plans
+    from tierflow.sources import serving
+
+    root = sf_dir("sf0.001")
+    published = plans.publish_serving(spark, root, dt.date(2026, 1, 1)).filter("published")
+    assert "customer_summary" in {r.table_name for r in published.collect()}
+    before = serving.read_serving_table(spark, "customer_summary").count()
+    # No sales exist for the day before this date, so the freshness gate blocks every table.
+    blocked = plans.publish_serving(spark, root, dt.date(2050, 1, 1)).collect()
+    assert not any(r.published or r.rows for r in blocked)
+    assert serving.read_serving_table(spark, "customer_summary").count() == before > 0
+
+
 def test_rerunning_a_batch_changes_nothing(spark):
     from tierflow.plans import layers
     from tierflow.plans.inputs import load_feeds

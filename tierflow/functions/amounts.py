@@ -2,7 +2,8 @@
 
 Prices arrive as doubles with at most two decimals.  They are cast to
 decimals before any arithmetic, so products, sums and rounding are exact to
-the cent; results become doubles only as the last step of a report.
+the cent; results become doubles only as the last step of a report.  Casts rely
+on Spark's ANSI mode, in which a value that does not fit is an error.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_TYPE = "decimal(12,2)"
+PRICE_TYPE = "decimal(18,2)"
 AMOUNT_TYPE = "decimal(18,2)"
 
 
@@ -21,8 +22,8 @@ def _col(c: Column | str) -> Column:
 
 
 def as_money(col: Column | str, money_type: str = PRICE_TYPE) -> Column:
-    """A price as an exact decimal; NULL for NULL or for a value that does not fit."""
-    return _col(col).try_cast(money_type)
+    """A price as an exact decimal; a value that does not fit raises an error."""
+    return _col(col).cast(money_type)
 
 
 def gross_amount(quantity: Column | str, unit_price: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Approximate aggregates for reports that must stay cheap at any scale.
 
-* distinct customers: HyperLogLog++ (``approx_count_distinct``), a fixed-size
-  sketch per group merged across tasks;
+* distinct customers: HyperLogLog sketches (``hll_sketch_agg``), which stay
+  small for small groups and are merged across tasks;
 * quantiles of line value: Greenwald-Khanna summaries (``percentile_approx``);
 * products with a large share of units: a weighted Misra-Gries summary per
   partition (bounded number of counters), merged once.  A counter never
@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 
-def approx_unique_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per sale date and store: exact lines and estimated distinct customers."""
+def approx_unique_customers(clean: DataFrame, lg_size: int = 12) -> DataFrame:
+    """Per sale date and store: exact lines and estimated distinct customers.
+
+    A sketch has at most 2 ** ``lg_size`` registers; 12 gives a standard error of about 1.6%.
+    """
     return clean.groupBy("transaction_date", "store_id").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_unique_customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(lg_size))).alias("approx_unique_customers"),
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.amounts import as_money
 from ..functions.text import normalise_payment
 from ..functions.times import month_start, parse_sale_time, utc_date
 from ..schemas import REASON_UNKNOWN_STORE
@@ -98,8 +99,8 @@ def price_discrepancies(clean: DataFrame, current_products: DataFrame) -> DataFr
     catalog = current_products.select("product_id", F.col("unit_price").alias("catalog_price")).filter(
         F.col("catalog_price").isNotNull()
     )
-    charged = F.col("unit_price").try_cast("decimal(12,2)")
-    listed = F.col("catalog_price").try_cast("decimal(12,2)")
+    charged = as_money("unit_price")
+    listed = as_money("catalog_price")
     return (
         clean.filter(F.col("unit_price").isNotNull())
         .join(catalog, "product_id")
@@ -118,14 +119,14 @@ def unknown_product_report(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per product id missing from the catalog feed: lines, units, priced lines and net revenue."""
     ids = catalog.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
     return (
-        clean.join(ids, "product_id", "left_anti")
-        .groupBy("product_id")
+        clean.groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.sum("quantity").cast("bigint").alias("units"),
             F.count("unit_price").alias("priced_rows"),
             _net_sum(),
         )
+        .join(ids, "product_id", "left_anti")
     )
 
 
@@ -242,11 +243,18 @@ def monthly_sales_rollup(clean: DataFrame, current_stores: DataFrame) -> DataFra
 
     One ``rollup(month, region, store_id)`` gives exactly those four grouping
     sets; ``grouping_id`` names the level, so a NULL region stays a real group.
+    Only the sums per store and month are copied for the coarser levels.
     """
     rows = attach_region(_dated(clean), current_stores).withColumn("month", month_start("transaction_date"))
     return (
-        rows.rollup("month", "region", "store_id")
-        .agg(_net_sum(), F.count(F.lit(1)).alias("transaction_count"), F.grouping_id().alias("__gid"))
+        rows.groupBy("month", "region", "store_id")
+        .agg(_net_sum(), F.count(F.lit(1)).alias("transaction_count"))
+        .rollup("month", "region", "store_id")
+        .agg(
+            F.sum("net_revenue").cast("decimal(28,2)").alias("net_revenue"),
+            F.sum("transaction_count").alias("transaction_count"),
+            F.grouping_id().alias("__gid"),
+        )
         .select(
             F.when(F.col("__gid") == 0, "store")
             .when(F.col("__gid") == 1, "region")
@@ -263,14 +271,18 @@ def monthly_sales_rollup(clean: DataFrame, current_stores: DataFrame) -> DataFra
 
 
 def revenue_cube(clean: DataFrame, current_products: DataFrame, current_stores: DataFrame) -> DataFrame:
-    """Net revenue and units over all eight grouping sets of (region, category, month)."""
+    """Net revenue and units over all eight grouping sets of (region, category, month).
+
+    Lines are summed to the finest set first; only those sums are copied for the others.
+    """
     rows = attach_category(attach_region(_dated(clean), current_stores), current_products).withColumn(
         "month", month_start("transaction_date")
     )
-    return rows.cube("region", "category", "month").agg(
+    finest = rows.groupBy("region", "category", "month").agg(_net_sum(), F.sum("quantity").alias("units"))
+    return finest.cube("region", "category", "month").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        _net_sum(),
-        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("net_revenue").cast("decimal(28,2)").alias("net_revenue"),
+        F.sum("units").cast("bigint").alias("units"),
     ).select("grouping_id", "region", "category", "month", "net_revenue", "units")
 
 
@@ -293,15 +305,16 @@ def top_products_per_category(
 
     ``rank() <= k`` lets Spark keep only the top rows of each category on the
     map side before the shuffle, so a large category never sorts in one task.
+    Lines are summed per product before the catalog is joined.
     """
+    sold = clean.groupBy("product_id").agg(
+        F.coalesce(F.sum("net_amount"), F.lit(0).cast("decimal(28,2)")).alias("net_revenue"),
+        F.sum("quantity").cast("bigint").alias("units"),
+    )
     per_product = (
-        attach_category(clean, current_products)
+        attach_category(sold, current_products)
         .filter(F.col("category").isNotNull())
-        .groupBy("category", "product_id")
-        .agg(
-            F.coalesce(F.sum("net_amount"), F.lit(0).cast("decimal(28,2)")).alias("net_revenue"),
-            F.sum("quantity").cast("bigint").alias("units"),
-        )
+        .select("category", "product_id", "net_revenue", "units")
     )
     w = Window.partitionBy("category").orderBy(F.col("net_revenue").desc())
     return per_product.withColumn("revenue_rank", F.rank().over(w)).filter(F.col("revenue_rank") <= k).withColumn(
@@ -403,7 +416,7 @@ def catalog_price_changes(catalog: DataFrame) -> DataFrame:
     changed = ~F.col("old_category").eqNullSafe(F.col("new_category")) | ~F.col("old_price").eqNullSafe(
         F.col("new_price")
     )
-    price_change = F.col("new_price").try_cast("decimal(12,2)") - F.col("old_price").try_cast("decimal(12,2)")
+    price_change = as_money("new_price") - as_money("old_price")
     return (
         paired.filter(F.col("__prev").isNotNull() & changed)
         .select(

@@ -26,8 +26,8 @@ def daily_store_sales(clean: DataFrame) -> DataFrame:
     agg = clean.groupBy("transaction_date", "store_id").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
-        F.sum("net_amount").alias("__net"),
-        F.count("net_amount").alias("__priced"),
+        F.sum("net_amount").alias("net_revenue"),
+        F.count("net_amount").alias("priced_count"),
         F.countDistinct("customer_id").alias("unique_customers"),
     )
     return agg.select(
@@ -35,19 +35,28 @@ def daily_store_sales(clean: DataFrame) -> DataFrame:
         "store_id",
         "transaction_count",
         "units_sold",
-        F.col("__net").alias("net_revenue"),
-        mean_to_cents("__net", "__priced").alias("avg_order_value"),
+        "net_revenue",
+        mean_to_cents("net_revenue", "priced_count").alias("avg_order_value"),
         "unique_customers",
     )
 
 
 def category_performance(clean: DataFrame, current_products: DataFrame) -> DataFrame:
-    """Per sale date and category as stored in the catalog: net revenue and units."""
+    """Per sale date and category as stored in the catalog: net revenue and units.
+
+    Lines are summed per product before the catalog is joined, so a hot product
+    reaches the join as one row a day.
+    """
+    per_product = clean.groupBy("transaction_date", "product_id").agg(
+        F.sum("net_amount").alias("net_amount"), F.sum("quantity").alias("quantity")
+    )
     return (
-        attach_category(clean, current_products)
+        attach_category(per_product, current_products)
         .groupBy("transaction_date", "category")
-        .agg(F.sum("net_amount").alias("__net"), F.sum("quantity").cast("bigint").alias("units_sold"))
-        .select("transaction_date", "category", F.col("__net").alias("net_revenue"), "units_sold")
+        .agg(
+            F.sum("net_amount").cast("decimal(28,2)").alias("net_revenue"),
+            F.sum("quantity").cast("bigint").alias("units_sold"),
+        )
     )
 
 
@@ -63,17 +72,10 @@ def customer_summary(clean: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("lifetime_orders"),
-            F.sum("net_amount").alias("__value"),
+            F.sum("net_amount").alias("lifetime_value"),
             F.max("transaction_date").alias("last_purchase_date"),
             F.min("transaction_date").alias("first_purchase_date"),
         )
-        .select(
-            "customer_id",
-            "lifetime_orders",
-            F.col("__value").alias("lifetime_value"),
-            "last_purchase_date",
-            "first_purchase_date",
-        )
     )
 
 
@@ -82,8 +84,7 @@ def region_performance(clean: DataFrame, current_stores: DataFrame) -> DataFrame
     return (
         attach_region(clean, current_stores)
         .groupBy("transaction_date", "region")
-        .agg(F.sum("net_amount").alias("__net"), F.count(F.lit(1)).alias("transaction_count"))
-        .select("transaction_date", "region", F.col("__net").alias("net_revenue"), "transaction_count")
+        .agg(F.sum("net_amount").alias("net_revenue"), F.count(F.lit(1)).alias("transaction_count"))
     )
 
 

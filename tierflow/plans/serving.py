@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..operators import quality
 from ..schemas import GOLD_TABLES
-from ..session import scratch_path
 from ..sources import serving
 from .inputs import load_feeds
 from .gold import DEFAULT_AS_OF, gold_frames
@@ -26,7 +25,7 @@ def check_results(tables: dict[str, DataFrame], as_of) -> dict[str, bool]:
 
 
 def publish(
-    spark: SparkSession, tables: dict[str, DataFrame], serving_root: str, as_of, schema: str = serving.SERVING_SCHEMA
+    spark: SparkSession, tables: dict[str, DataFrame], serving_root: str | None, as_of, schema: str = serving.SERVING_SCHEMA
 ) -> DataFrame:
     """Create the serving tables if absent and load each table whose checks pass.
 
@@ -45,7 +44,7 @@ def publish(
 def publish_serving(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, serving_root: str | None = None) -> DataFrame:
     """Build the aggregate tables, check them and publish those that pass."""
     tables = gold_frames(load_feeds(spark, root))
-    return publish(spark, tables, serving_root or scratch_path(spark, "serving"), as_of)
+    return publish(spark, tables, serving_root, as_of)
 
 
 def conform_serving_types(spark: SparkSession, root: str, table: str = "customer_summary") -> DataFrame:

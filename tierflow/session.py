@@ -19,6 +19,7 @@ UTC = "UTC"
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings every job relies on and return the session."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.ansi.enabled", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")

@@ -53,18 +53,20 @@ def _same_path(a: str | None, b: str) -> bool:
     return a is not None and bare(a) == bare(b)
 
 
-def create_serving_tables(spark: SparkSession, serving_root: str, schema: str = SERVING_SCHEMA) -> None:
+def create_serving_tables(spark: SparkSession, serving_root: str | None = None, schema: str = SERVING_SCHEMA) -> None:
     """Create the serving schema and the four serving tables if they are absent.
 
-    A table the session already knows under another root is pointed at
-    ``serving_root``, so loads always land where the caller asked.
+    Without ``serving_root``, existing tables stay where they are and new ones go
+    to the session's warehouse.  A named root is followed: a table that the
+    session knows elsewhere is pointed at it.
     """
-    base = serving_root.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    base = serving_root.rstrip("/") if serving_root else f"{warehouse}/{schema}.db"
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{base}'")
     for table in SERVING_TABLES:
         name, path = f"{schema}.{table}", f"{base}/{table}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(table)}) USING parquet LOCATION '{path}'")
-        if not _same_path(_location(spark, name), path):
+        if serving_root and not _same_path(_location(spark, name), path):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
 
