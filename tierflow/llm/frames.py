@@ -54,4 +54,5 @@ def rows_of(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     byte = F.conv(F.hex(F.substring("__bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     set_ = F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1
     near = df.withColumn("__bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "__bucket").filter(set_)
-    return near.drop("__bucket", "__bits").join(keys.select(key), key, "left_semi")
+    # Not a semi join: Spark would push that below the bitmap and shuffle every row for it.
+    return near.join(keys.select(key).distinct(), key).select(*df.columns)
