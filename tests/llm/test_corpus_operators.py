@@ -87,6 +87,30 @@ def test_near_copies_equal_brute_force(docs, nothing):
     assert near.near_copies(nothing).count() == 0
 
 
+def test_near_copies_of_many_originals_with_one_template(spark):
+    random, template, texts = np.random.default_rng(5), sentence(5, 352).split(), []
+    for original in range(15):
+        words = template + [f"o{original}x{k}" for k in range(48)]
+        texts.append(words)
+        for copy in range(40):
+            edited = list(words)
+            for k in random.choice(400, 5, replace=False):
+                edited[k] = f"c{copy}x{k}"
+            texts.append(edited)
+    names = {}
+    has = np.zeros((len(texts), 400 * len(texts)), np.float32)
+    for i, w in enumerate(texts):
+        has[i, [names.setdefault(tuple(w[k : k + 5]), len(names)) for k in range(len(w) - 4)]] = 1
+    shared, sizes = has @ has.T, has.sum(1)
+    linked = 100 * shared >= 85 * (sizes[:, None] + sizes - shared)
+    want = np.arange(len(texts))
+    for _ in texts:
+        want = np.where(linked, want, len(texts)).min(1)
+    assert len(set(want.tolist())) >= 15
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near.near_copies(docs, percent=85).collect()} == dict(enumerate(want.tolist()))
+
+
 @pytest.mark.parametrize("collection", [20_000, 0])
 def test_repeated_spans_equal_brute_force(spark, collection):
     base = sentence(9, 400)

@@ -36,15 +36,15 @@ def uniform(*columns: Column | str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / F.lit(float(1 << 53))
 
 
-#: Bits of the filter in :func:`rows_of`; as bytes it is 1 MB at any size of the tables.
+#: Bits of the filter in :func:`probable_rows_of`; as bytes it is 1 MB at any size of the tables.
 FILTER_BITS = 1 << 23
 
 
-def rows_of(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is among ``keys``, without moving most of the others.
+def probable_rows_of(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among ``keys``, and a few others by chance, without moving any.
 
     A bitmap of hashed keys has a fixed size, so it goes to every task and drops
-    rows where they are read.  The few that pass by chance go in the join.
+    rows where they are read.
     """
     place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
     bits = keys.groupBy(F.bitmap_bucket_number(place).alias("__bucket")).agg(
@@ -54,5 +54,10 @@ def rows_of(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     byte = F.conv(F.hex(F.substring("__bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     set_ = F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1
     near = df.withColumn("__bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bits), "__bucket").filter(set_)
+    return near.select(*df.columns)
+
+
+def rows_of(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among ``keys``, without moving most of the others."""
     # Not a semi join: Spark would push that below the bitmap and shuffle every row for it.
-    return near.join(keys.select(key).distinct(), key).select(*df.columns)
+    return probable_rows_of(df, keys, key).join(keys.select(key).distinct(), key).select(*df.columns)

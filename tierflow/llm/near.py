@@ -12,6 +12,11 @@ texts are compared adapts to how dense the region is.  Candidates of a text are
 
 Candidates therefore grow with the texts of a region, not with their square.
 They are confirmed on full sets of shingles, and links join texts to components.
+
+Texts that met more others than they were compared with are crowded, for example
+where many groups of copies share one template.  Links between two of them may be
+missing, so a prefix filter finds the rest exactly: similar sets share one of
+their rarest shingles.  Only texts of different components are compared there.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from .components import components
-from .frames import document_key, rows_of, settled
+from .frames import document_key, probable_rows_of, rows_of, settled
 from .textarrays import blocks, mix, words
 
 WORDS = 5
@@ -34,8 +39,12 @@ HASHES = 64
 #: Values that two texts must share at the beginning of an order to meet in it.
 DEPTH = 4
 ORDERS = HASHES // DEPTH
-#: Centres, and neighbours, that each text is compared with.
+#: Centres, and neighbours, that each text is compared with before the crowded ones are completed.
 PARTNERS = 8
+#: Bits of a shingle that choose the counter of its frequency.
+COUNTER_BITS = 16
+#: Texts with one shingle that a task compares with the others that have it.
+LIST = 1000
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -148,8 +157,11 @@ def _unpaired(row: pa.RecordBatch, names: list[str]) -> list[pa.RecordBatch]:
     return [pa.RecordBatch.from_arrays(made, names)]
 
 
-def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` of texts that the forest brings together."""
+def _partners(texts: DataFrame, similarity: float) -> DataFrame:
+    """Per text ``a``: the texts ``others`` that the forest brings it together with, and whether it is ``crowded``.
+
+    A text that isn't crowded has all texts among its partners that it shares a region with.
+    """
     order = F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("order")
     size = 4 * DEPTH
     head = F.substring("signature", F.col("order") * size + 1, F.lit(size))
@@ -161,7 +173,8 @@ def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
     fullest = Window.partitionBy("region").orderBy(F.desc("weight"), "document")
     centres = regions.select("region", "document").join(weight, "document").withColumn("place", F.row_number().over(fullest))
     centres = centres.filter(F.col("place") <= PARTNERS).select("region", F.col("document").alias("b"), "weight")
-    central = regions.join(centres, "region").filter("document != b").select(F.col("document").alias("a"), F.struct("weight", "b").alias("centre"))
+    central = regions.join(centres, "region").filter("document != b")
+    central = central.select(F.col("document").alias("a"), "n", F.struct("weight", "b").alias("centre"))
 
     at = F.col("order") * size
     rest = F.concat(F.substring("signature", at + 1, F.lit(4 * HASHES)), F.substring("signature", F.lit(1), at))
@@ -180,11 +193,96 @@ def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
         return F.slice(F.sort_array(counted(F.col(found)), asc=False), 1, PARTNERS)["x"]["b"]
 
     partners = central.unionByName(beside, allowMissingColumns=True).groupBy("a")
-    partners = partners.agg(F.collect_list("centre").alias("centres"), F.collect_list("neighbour").alias("neighbours"))
-    pairs = partners.select("a", F.explode(F.concat(best("centres"), best("neighbours"))).alias("b"))
+    partners = partners.agg(
+        F.max("n").alias("n"), F.collect_list("centre").alias("centres"), F.collect_list("neighbour").alias("neighbours")
+    )
+    # In regions of up to PARTNERS texts, all are centres.
+    crowded = (F.col("n") > PARTNERS) | (F.size(F.array_distinct("centres")) > PARTNERS)
+    return partners.select("a", F.concat(best("centres"), best("neighbours")).alias("others"), crowded.alias("crowded"))
+
+
+def _in_order(pairs: DataFrame) -> DataFrame:
+    """Each pair once, with ``a`` < ``b``."""
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur, added up over those that share a counter."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            found = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            counts += np.bincount(_counter(found), minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["counter", "n"])
+
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    for counter, n in sets.select("shingles").mapInArrow(tally, "counter int, n long").groupBy("counter").agg(F.sum("n")).collect():
+        counts[counter] = n
+    return counts
+
+
+def _counter(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _missing(crowded: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of crowded texts in different components, all similar ones among them.
+
+    With all shingles in one order, rare ones first, the first shingle that two
+    similar sets share comes so early in both that enough can follow.
+    """
+    sets = probable_rows_of(sets, crowded, "document")
+    counts = _frequencies(sets)
+
+    @F.arrow_udf("array<bigint>")
+    def rarest(shingles: pa.Array) -> pa.Array:
+        made = []
+        for one in shingles:
+            x = np.frombuffer(one.as_buffer(), np.uint64)
+            order = np.argsort(counts[_counter(x)], kind="stable")
+            made.append(x[order[: len(x) + 1 + -percent * len(x) // 100]].view(np.int64))
+        return pa.array(made, pa.list_(pa.int64()))
+
+    # Components compare by their size first, so the largest one of a list is its maximum.
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    known = labels.join(sizes, "component").select(F.col("node").alias("document"), "component", "members")
+    component = F.struct(F.coalesce("members", F.lit(1)).alias("members"), F.xxhash64(F.coalesce("component", "document")).alias("id"))
+    placed = crowded.join(known, "document", "left").select("document", component.alias("component"))
+    size = (F.octet_length("shingles") / 8).cast("long").alias("size")
+    rare = sets.select("document", size, rarest("shingles").alias("rarest")).join(placed, "document")
+    listed = settled(rare.select("document", "component", "size", F.posexplode("rarest").alias("place", "shingle")), "rare-shingles")
+
+    lists = listed.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("component").alias("smallest"), F.max("component").alias("largest")
+    )
+    lists = settled(lists.filter("smallest != largest").drop("smallest"), "mixed-lists")
+    mixed = settled(rows_of(listed, lists, "shingle").join(lists, "shingle"), "mixed-shingles")
+
+    # Texts outside the largest component are dealt over several tasks; the others go to each of these.
+    parts = F.ceil(F.col("n") / LIST).cast("int")
+    follow = F.col("size") - F.col("place")
+    one = mixed.filter("component < largest").select(
+        "shingle",
+        F.pmod(F.xxhash64("document"), parts).cast("int").alias("part"),
+        F.col("document").alias("a"),
+        F.col("component").alias("component_a"),
+        F.col("size").alias("size_a"),
+        follow.alias("follow_a"),
+    )
+    other = mixed.select(
+        "shingle",
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+        F.col("document").alias("b"),
+        F.col("component").alias("component_b"),
+        F.col("size").alias("size_b"),
+        follow.alias("follow_b"),
+    )
+    enough = (100 + percent) * F.least("follow_a", "follow_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    return _in_order(one.join(other, ["shingle", "part"]).filter(F.col("component_a") < F.col("component_b")).filter(enough))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
 
@@ -220,7 +318,8 @@ def near_copies(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text
         .agg(F.min("document").alias("document"), F.first("signature").alias("signature")),
         "texts",
     )
-    candidates = settled(_candidates(texts, percent / 100), "candidates")
+    partners = settled(_partners(texts, percent / 100), "partners")
+    candidates = settled(_in_order(partners.select("a", F.explode("others").alias("b"))), "candidates")
     involved = settled(candidates.select(F.explode(F.array("a", "b")).alias("document")).distinct(), "involved")
 
     @F.arrow_udf("binary")
@@ -236,6 +335,11 @@ def near_copies(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text
     sets = settled(sets.select("document", full_set("text").alias("shingles")), "shingle-sets")
 
     labels = components(_confirmed(candidates, sets, percent))
+    crowded = partners.filter("crowded").select(F.col("a").alias("document"))
+    if not crowded.isEmpty():
+        missing = settled(_missing(crowded, sets, labels, percent), "missing")
+        links = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        labels = components(links.unionByName(_confirmed(missing, sets, percent)))
 
     speakers = texts.select("set", "n_shingles", F.col("document").alias("speaker"))
     component = F.coalesce("component", "speaker", "document")
