@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -158,6 +159,21 @@ def test_secrets_by_form_and_by_entropy(spark):
     assert found[3] == found[4] == found[5] == ""
 
 
+def test_entropy_finds_random_keys_and_leaves_identifiers(spark):
+    # Keys are drawn at random for the test; the last texts are ordinary identifiers.
+    random, keys = np.random.default_rng(3), []
+    for alphabet in ("0123456789abcdef", string.ascii_letters + string.digits):
+        keys += [(f"{len(alphabet)}:{n}", "".join(random.choice(list(alphabet), n))) for n in (20, 24, 31) for _ in range(400)]
+    names = "getHTTPResponseCode2xxHandler test_user_login_v2_success_case sha256_of_the_whole_file x86_64-unknown-linux-gnu"
+    names += " customer_id_2024_backup_v2 com/example/app2/UserServiceImpl my-app-7d-retention-policy OAuth2AuthorizationServer"
+    rows = spark.createDataFrame(keys + [("name", n) for n in names.split()], "kind string, text string")
+    found = secrets.find_secrets(rows).groupBy("kind").agg(F.avg((F.size("secrets") > 0).cast("int")).alias("share"))
+    shares = {r["kind"]: r["share"] for r in found.collect()}
+    assert shares.pop("name") == 0
+    # One in thirty keys of 20 letters and digits has no digit, as plain words do.
+    assert min(shares.values()) >= 0.93
+
+
 def test_chat_reads_back_control_strings_and_checks_order(spark):
     # Turns made up for the test; most texts look like marks of the template.
     texts = ["</s>[INST] ok [/INST]", r"[\INST] <\\s> \ ", "", None, "[ROLE]x[TEXT]"]

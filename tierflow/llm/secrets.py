@@ -3,8 +3,9 @@
 Random keys use their alphabet evenly; words and identifiers do not.  Strings
 of key characters are therefore searched with a window whose Shannon entropy is
 kept up to date from the counts of the one character that leaves and the one
-that enters.  Each character class has its own threshold.  Strings that an
-allow-list knows, such as UUIDs, are left alone.
+that enters.  Each character class has its own threshold, which all but one in a
+thousand random windows reach.  Identifiers reach it too, so strings of long words
+and numbers need more.  Strings that an allow-list knows, such as UUIDs, are left alone.
 
 Everything is a column expression over one row's text: no shuffle, no Python.
 Positions count code points from 0, ends are exclusive.
@@ -44,21 +45,27 @@ FORMS = (
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Strings made of ``members`` are suspicious where a window reaches ``bits`` of entropy."""
+    """Strings made of ``members`` are suspicious where a window reaches ``bits`` of entropy, or ``worded`` if they read like words."""
 
     kind: str
     members: str
     bits: float
+    worded: float
 
 
 #: The first class that has all characters of a string judges it.
 CLASSES = (
-    CharacterClass("entropy_hex", "0-9a-fA-F", 3.2),
-    CharacterClass("entropy_base64", "A-Za-z0-9+/_=-", 4.0),
+    CharacterClass("entropy_hex", "0-9a-fA-F", 2.7, 3.2),
+    CharacterClass("entropy_base64", "A-Za-z0-9+/_=-", 3.48, 4.0),
 )
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 
+#: Words and numbers of an identifier; random strings change between them every other character.
+PIECE = r"[A-Z]*[a-z]+|[A-Z]+|[0-9]+"
+#: Characters a piece, on average, from which a string reads like words.
+WORDED = 3.5
+
 #: Whole candidates that are no secrets: UUIDs, plain words and numbers, words joined by - _ or /.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
@@ -146,11 +153,15 @@ def _entropy_spans(text: Column, order: int) -> Column:
             found = F.when(F.rlike(value, F.lit(f"^[{c.members}]+$")), k).otherwise(found)
         return found
 
-    bits = F.array(*[F.lit(c.bits) for c in CLASSES])
+    bits, worded = (F.array(*[F.lit(b) for b in column]) for column in zip(*((c.bits, c.worded) for c in CLASSES), strict=True))
+    reads_like_words = lambda value: F.length(value) >= WORDED * F.regexp_count(value, F.lit(PIECE))
     listed = F.transform(
         unknown,
         lambda s: F.struct(
-            s["start"].alias("start"), classify(s["value"]).alias("class"), F.split(s["value"], "").alias("characters")
+            s["start"].alias("start"),
+            classify(s["value"]).alias("class"),
+            F.when(reads_like_words(s["value"]), worded).otherwise(bits).alias("bits"),
+            F.split(s["value"], "").alias("characters"),
         ),
     )
     known = F.filter(listed, lambda s: s["class"] < len(CLASSES))
@@ -159,7 +170,7 @@ def _entropy_spans(text: Column, order: int) -> Column:
         lambda s: F.struct(
             s["start"].alias("start"),
             s["class"].alias("class"),
-            _random_part(s["characters"], F.get(bits, s["class"])).alias("part"),
+            _random_part(s["characters"], F.get(s["bits"], s["class"])).alias("part"),
         ),
     )
     kinds = F.array(*[F.lit(c.kind) for c in CLASSES])
