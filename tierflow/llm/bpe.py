@@ -30,19 +30,17 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
-from .textarrays import blocks, mix, ragged, range_hash, running_hash
+from .textarrays import ByteTable, blocks, mix, ragged, range_hash, running_hash, strings
+from .wordmemory import WordMemory
 
 #: Lists of ids decoded at a time.
 DECODED_ROWS = 1000
 
 LETTER, NUMBER, OTHER, SPACE = range(4)
 
-#: Finished words kept in memory by one Python worker before it starts afresh.
-REMEMBERED_WORDS = 300_000
-
 
 def byte_letters() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -217,12 +215,7 @@ class WordEncoder:
             if special
             else None
         )
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known = np.empty(0, np.uint64)
-        self.entry = np.empty(0, np.int64)
-        self.starts, self.counts, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.memory = WordMemory()
 
     def _specials(self, data: np.ndarray, borders: np.ndarray) -> list[tuple[int, int, int]]:
         if self.pattern is None:
@@ -249,35 +242,16 @@ class WordEncoder:
         back, distinct = pd.factorize(hashes)
         seen = np.maximum.accumulate(back)
         where = np.flatnonzero(np.r_[True, seen[1:] > seen[:-1]])
-        entry = self._entries(distinct, starts[where], lengths[where], data, specials)[back]
-        counts = self.counts[entry]
-        ids = self.ids[ragged(self.starts[entry], counts)]
+
+        def encode_new(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            first = where[new]
+            ids, counts = self.encode_new(data[ragged(starts[first], lengths[first])], lengths[first])
+            return self._put_specials(ids, counts, starts[first], specials) if specials else (ids, counts)
+
+        ids, counts = self.memory.ids_of(self.memory.entries(distinct, encode_new)[back])
         ends = np.r_[0, np.cumsum(counts)]
         return ids, ends[np.searchsorted(starts, borders)]
 
-    def _entries(self, distinct, starts, lengths, data, specials) -> np.ndarray:
-        if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
-        order = np.argsort(distinct)
-        distinct, starts, lengths = distinct[order], starts[order], lengths[order]
-        at = np.searchsorted(self.known, distinct)
-        new = np.ones(len(distinct), bool)
-        inside = at < len(self.known)
-        new[inside] = self.known[at[inside]] != distinct[inside]
-        if new.any():
-            ids, counts = self.encode_new(data[ragged(starts[new], lengths[new])], lengths[new])
-            if specials:
-                ids, counts = self._put_specials(ids, counts, starts[new], specials)
-            base, total = len(self.starts), len(self.ids)
-            self.starts = np.r_[self.starts, total + np.cumsum(counts) - counts]
-            self.counts, self.ids = np.r_[self.counts, counts], np.r_[self.ids, ids.astype(np.int32)]
-            self.entry = np.insert(self.entry, at[new], base + np.arange(int(new.sum())))
-            self.known = np.insert(self.known, at[new], distinct[new])
-            at = np.searchsorted(self.known, distinct)
-        entry = np.empty(len(order), np.int64)
-        entry[order] = self.entry[at]
-        return entry
-
     @staticmethod
     def _put_specials(ids, counts, starts, specials):
         """Give the words that are added tokens their one id."""
@@ -312,18 +286,36 @@ def read_definition(tokenizer: str | None) -> str:
         return f.read()
 
 
+IDS = ArrayType(IntegerType(), containsNull=False)
+
+
+def _ids_of(texts: pa.Array, known: WordEncoder) -> pa.Array:
+    made = [known.encode(data, borders) for _, _, data, borders in blocks(texts)]
+    lengths = np.concatenate([np.zeros(1, np.int64), *(np.diff(ends) for _, ends in made)])
+    ids = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in made)])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths).astype(np.int32)), pa.array(ids))
+
+
+def _texts_of(lists: pa.Array, table: ByteTable) -> pa.Array:
+    made = [pa.array([], pa.string())]
+    for first in range(0, len(lists), DECODED_ROWS):
+        part = lists[first : first + DECODED_ROWS]
+        ends = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))]
+        tokens = part.flatten().to_numpy(zero_copy_only=False)
+        made.append(strings(table.join(tokens), np.r_[0, np.cumsum(table.lengths[tokens])][ends]))
+    return pa.concat_arrays(made)
+
+
 def encode(text: Column | str, tokenizer: str | None = None) -> Column:
     """Token ids of each whole text; NULL counts as empty and has none."""
     definition, runs = read_definition(tokenizer), pickle.dumps(character_runs())
 
-    @F.arrow_udf(ArrayType(IntegerType(), containsNull=False))
+    @F.arrow_udf(IDS)
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _encoder(definition, runs)
         for texts in batches:
-            made = [known.encode(data, borders) for _, _, data, borders in blocks(texts)]
-            lengths = np.concatenate([np.zeros(1, np.int64), *(np.diff(ends) for _, ends in made)])
-            ids = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in made)])
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(lengths).astype(np.int32)), pa.array(ids))
+            yield _ids_of(texts, known)
+        known.memory.forget()
 
     return token_ids(text)
 
@@ -337,23 +329,26 @@ def decode(ids: Column | str, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf(StringType())
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = vocabulary(definition).token_bytes
-        flat = np.frombuffer(b"".join(pieces), np.uint8)
-        lengths = np.array([len(p) for p in pieces])
-        starts = np.cumsum(lengths) - lengths
+        table = ByteTable(vocabulary(definition).token_bytes)
         for lists in batches:
-            made = []
-            for first in range(0, len(lists), DECODED_ROWS):
-                part = lists[first : first + DECODED_ROWS]
-                ends = np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False))]
-                tokens = part.flatten().to_numpy(zero_copy_only=False)
-                data = flat[ragged(starts[tokens], lengths[tokens])]
-                borders = np.r_[0, np.cumsum(lengths[tokens])][ends].astype(np.int32)
-                raw = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(borders), pa.py_buffer(data)])
-                try:
-                    made.append(raw.cast(pa.string()))
-                except pa.ArrowInvalid:
-                    made.append(pa.array([b.decode("utf-8", "replace") for b in raw.to_pylist()], pa.string()))
-            yield pa.concat_arrays(made) if made else pa.array([], pa.string())
+            yield _texts_of(lists, table)
 
     return texts(ids)
+
+
+def round_trip(text: Column | str, tokenizer: str | None = None) -> Column:
+    """``ids`` as :func:`encode` makes them, and the ``text`` that :func:`decode` makes of these.
+
+    One Python worker does both; two functions in a row would take two workers for each task.
+    """
+    definition, runs = read_definition(tokenizer), pickle.dumps(character_runs())
+
+    @F.arrow_udf(StructType([StructField("ids", IDS), StructField("text", StringType())]))
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, table = _encoder(definition, runs), ByteTable(vocabulary(definition).token_bytes)
+        for texts in batches:
+            ids = _ids_of(texts, known)
+            yield pa.StructArray.from_arrays([ids, _texts_of(ids, table)], ["ids", "text"])
+        known.memory.forget()
+
+    return both(text)

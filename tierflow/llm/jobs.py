@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import bpe, chat, exact, mixing, near, repeats, secrets, tokenfile, toxicity, vectors
+from . import bpe, chat, exact, middle, mixing, near, pieces, repeats, secrets, tokenfile, toxicity, vectors
 from .frames import document_key
 
 #: Closes each document in token files.
@@ -168,11 +168,44 @@ def token_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
-    ids = read_table(spark, tables, "documents").select("doc_id", bpe.encode("text").alias("ids"))
-    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return ids.select(
+    made = read_table(spark, tables, "documents").select("doc_id", bpe.round_trip("text").alias("made"))
+    listed = F.array_join(F.col("made.ids").cast("array<string>"), ",")
+    return made.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
+        F.size("made.ids").cast("long").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("made.text", 256).alias("decoded_sha256"),
+    )
+
+
+def little_endian(numbers: str) -> Column:
+    """An array of numbers from 0 up to 2**32 as hex digits of 32-bit integers, lowest byte first."""
+    digits = lambda x: F.lpad(F.hex(x), 8, "0")
+    turned = F.transform(numbers, lambda x: F.regexp_replace(digits(x), "(..)(..)(..)(..)", "$4$3$2$1"))
+    return F.array_join(turned, "")
+
+
+def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of each document's pieces, of where they start in it, and of the text that they decode to."""
+    made = read_table(spark, tables, "documents").select("doc_id", pieces.round_trip("text").alias("made"))
+    return made.select(
+        "doc_id",
+        F.size("made.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.unhex(little_endian("made.ids")), 256).alias("ids_sha256"),
+        F.sha2("made.text", 256).alias("decoded_sha256"),
+        F.sha2(F.unhex(little_endian("made.starts")), 256).alias("starts_sha256"),
+    )
+
+
+def filled_middles(spark: SparkSession, tables: str) -> DataFrame:
+    """How each document was cut and rearranged, with digests of the output and of the text restored from it."""
+    docs = middle.fill_in_middle(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id",
+        F.col("example.n_lines").alias("n"),
+        "example.form",
+        "example.prefix_chars",
+        "example.middle_chars",
+        F.sha2("example.output", 256).alias("output_sha256"),
+        F.sha2(middle.restore("example.output", "example.form"), 256).alias("restored_sha256"),
     )

@@ -90,6 +90,28 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total, dtype=np.int64) + np.repeat(starts - (ends - lengths), lengths)
 
 
+class ByteTable:
+    """Byte strings by number, to lay out those of many numbers end to end."""
+
+    def __init__(self, strings: list[bytes]):
+        self.flat = np.frombuffer(b"".join(strings), np.uint8)
+        self.lengths = np.array([len(s) for s in strings], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def join(self, numbers: np.ndarray) -> np.ndarray:
+        return self.flat[ragged(self.starts[numbers], self.lengths[numbers])]
+
+
+def strings(data: np.ndarray, borders: np.ndarray, errors: str = "replace") -> pa.Array:
+    """Texts of a flat byte array; ``errors`` says how to decode what is no UTF-8."""
+    offsets = pa.py_buffer(borders.astype(np.int32))
+    raw = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, offsets, pa.py_buffer(np.ascontiguousarray(data))])
+    try:
+        return raw.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([b.decode("utf-8", errors) for b in raw.to_pylist()], pa.string())
+
+
 def _bytes_but(*spans: tuple[int, int]) -> np.ndarray:
     table = np.ones(256, bool)
     for first, last in spans:
