@@ -74,6 +74,16 @@ def test_exact_copies_ignore_case_of_ascii_only(docs, nothing):
     assert exact.exact_copies(nothing).count() == 0
 
 
+def test_other_columns_keep_their_values_whatever_their_names(docs):
+    names = ["document", "found", "copies", "copy", "undecided", "digest", "place", "sketch", "made"]
+    given = docs.drop("document").select("*", *[F.concat(F.lit(f"{n} "), F.col("doc_id")).alias(n.upper()) for n in names])
+    weights = mixing.cycled_weights(given, "source", (1,))
+    for made in (exact.drop_exact_copies(given), near.drop_near_copies(given), repeats.find_repeats(given), mixing.take_mix(given, weights)):
+        rows = made.filter("doc_id IS NOT NULL").collect()
+        assert rows and made.columns[: len(given.columns)] == given.columns
+        assert all(row[n.upper()] == f"{n} {row['doc_id']}" for row in rows for n in names)
+
+
 def test_near_copies_equal_brute_force(docs, nothing):
     rows = near.near_copies(docs.filter("doc_id IS NOT NULL"), percent=80).collect()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as formats
@@ -28,12 +29,14 @@ def library():
 def test_ids_spans_and_decoded_text_equal_the_library(spark, library):
     texts = ODD + scrambled(" \n\tabcétheinganion▁漢🎉,.", 500, 60)
     docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
-    made = docs.select("i", "text", pieces.round_trip("text").alias("made")).orderBy("i").collect()
+    made = docs.select("text", pieces.encode("text").alias("made"), pieces.round_trip("text").alias("both")).collect()
     assert len(made) == len(texts)
     for row in made:
         text, ids = row["text"] or "", library.encode(row["text"] or "", add_bos=True, add_eos=True)
         assert row["made"]["ids"] == ids
-        assert row["made"]["text"] == library.decode(ids)
+        assert row["both"]["text"] == library.decode(ids)
+        for packed, plain in zip(row["both"], row["made"]):
+            assert np.frombuffer(packed, "<i4").tolist() == plain
         places = [p.begin for p in library.encode(text, return_type="proto").pieces]
         assert row["made"]["starts"] == [0, *places, len(text.encode())]
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from . import bpe, chat, exact, middle, mixing, near, pieces, repeats, secrets, tokenfile, toxicity, vectors
-from .frames import document_key
 
 #: Closes each document in token files.
 END_OF_DOCUMENT = 2
@@ -124,12 +123,9 @@ def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Which document stays for every text, with the digest of each text."""
-    docs = read_table(spark, tables, "documents")
-    digests = docs.select(
-        document_key("doc_id", "text").alias("document"), exact.text_digest("text").alias("text_sha256")
-    ).distinct()
-    found = exact.exact_copies(docs).join(digests, "document")
-    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    digests = docs.select("doc_id", exact.text_digest("text").alias("text_sha256"))
+    return exact.exact_copies(docs).join(digests, "doc_id")
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
@@ -142,6 +138,7 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(repeats.remaining("text"), 256).alias("kept_sha256"),
+        (F.size("repeats") > 0).alias("has_repeats"),
     )
 
 
@@ -178,22 +175,15 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def little_endian(numbers: str) -> Column:
-    """An array of numbers from 0 up to 2**32 as hex digits of 32-bit integers, lowest byte first."""
-    digits = lambda x: F.lpad(F.hex(x), 8, "0")
-    turned = F.transform(numbers, lambda x: F.regexp_replace(digits(x), "(..)(..)(..)(..)", "$4$3$2$1"))
-    return F.array_join(turned, "")
-
-
 def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of each document's pieces, of where they start in it, and of the text that they decode to."""
     made = read_table(spark, tables, "documents").select("doc_id", pieces.round_trip("text").alias("made"))
     return made.select(
         "doc_id",
-        F.size("made.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.unhex(little_endian("made.ids")), 256).alias("ids_sha256"),
+        (F.octet_length("made.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("made.ids", 256).alias("ids_sha256"),
         F.sha2("made.text", 256).alias("decoded_sha256"),
-        F.sha2(F.unhex(little_endian("made.starts")), 256).alias("starts_sha256"),
+        F.sha2("made.starts", 256).alias("starts_sha256"),
     )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frames import document_key, settled, uniform
+from .frames import document_key, settled, uniform, unused
 
 #: Documents, or open rests of blocks, that one step of the tree settles together.
 FAN_IN = 64
@@ -176,9 +176,9 @@ def mix_sources(
 
 
 def take_mix(docs: DataFrame, weights: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The mixed corpus itself: each document as often as the mix takes it, with all its columns."""
-    mixed = mix_sources(docs, weights, doc_id=doc_id, text=text, **options)
-    copies = mixed.groupBy("document").agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0")
-    keyed = docs.withColumn("document", document_key(doc_id, text)).dropDuplicates(["document"])
-    repeated = keyed.join(copies, "document").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns)
+    """The mixed corpus itself: each document as often as the mix takes it, with all its columns, whatever those are called."""
+    key, times, copy = (unused(docs, name) for name in ("document", "copies", "copy"))
+    mixed = mix_sources(docs, weights, doc_id=doc_id, text=text, **options).withColumnRenamed("document", key)
+    copies = mixed.groupBy(key).agg(F.sum("copies").cast("int").alias(times)).filter(F.col(times) > 0)
+    keyed = docs.withColumn(key, document_key(doc_id, text)).dropDuplicates([key])
+    return keyed.join(copies, key).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns)

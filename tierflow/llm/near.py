@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from .components import components
-from .frames import document_key, probable_rows_of, rows_of, settled
+from .frames import document_key, probable_rows_of, rows_of, settled, unused
 from .textarrays import blocks, mix, words
 
 WORDS = 5
@@ -358,7 +358,8 @@ def near_copies(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each component, with all its columns."""
-    kept = near_copies(docs, percent, doc_id, text).filter("kept").select("document")
-    keyed = docs.withColumn("document", document_key(doc_id, text))
-    return keyed.join(kept, "document", "left_semi").dropDuplicates(["document"]).select(*docs.columns)
+    """One document of each component, with all its columns, whatever those are called."""
+    key = unused(docs, "document")
+    kept = near_copies(docs, percent, doc_id, text).filter("kept").select(F.col("document").alias(key))
+    keyed = docs.withColumn(key, document_key(doc_id, text))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)

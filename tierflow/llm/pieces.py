@@ -16,6 +16,7 @@ from __future__ import annotations
 import codecs
 import heapq
 import os
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,10 +26,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2 as formats
 
-from .textarrays import ByteTable, blocks, range_hash, running_hash, strings
+from .textarrays import ByteTable, blocks, ragged, range_hash, running_hash, strings
 from .wordmemory import WordMemory
 
 BLANK = "▁"
@@ -42,6 +43,9 @@ BPE = 2
 #: Lists of ids decoded at a time.
 DECODED_ROWS = 1000
 
+#: Bytes from which a word is split on its own: its merges would be rounds for all others.
+LONG_WORD = 64
+
 # Each byte that is no UTF-8 becomes a replacement character of its own.
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -169,8 +173,29 @@ class PieceModel:
         self.texts, self.sizes = ByteTable(texts), np.array(sizes)
         self.blank = np.array([p.type == NORMAL and p.piece.startswith(BLANK) for p in model.pieces])
         self.silent = np.array([p.type == CONTROL for p in model.pieces])
+        self._tabulate()
         self.memory = WordMemory()
 
+    def _tabulate(self) -> None:
+        """Pieces and pairs as numbers.  A character that is no piece has the complement of its code point."""
+        self.symbol_of = ~np.arange(sys.maxunicode + 1, dtype=np.int32)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.symbol_of[ord(piece)] = i
+        number = lambda part: int(self.symbol_of[ord(part)]) if len(part) == 1 else self.ids.get(part)
+        made = {}
+        for piece, i in self.ids.items():
+            for k in range(1, len(piece)):
+                left, right = number(piece[:k]), number(piece[k:])
+                if left is not None and right is not None:
+                    made[(left << 32) + right] = i
+        keys = np.array([*made, sys.maxsize], np.int64)
+        order = np.argsort(keys)
+        self.pairs, self.made = keys[order], np.array([*made.values(), -1], np.int64)[order]
+        self.rank_of = np.full(len(self.sizes) + 1, np.inf)  # the last one is for pairs that make no piece
+        for piece, i in self.ids.items():
+            self.rank_of[i] = self.ranks[piece]
+
     def split(self, word: str) -> list[int]:
         """Ids of the pieces of a normalised word."""
         size, symbols = len(word), list(word)
@@ -204,10 +229,63 @@ class PieceModel:
                 ids += [known] if known is not None else [self.byte_ids[b] for b in symbol.encode()]
         return ids
 
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair of symbols makes, or -1."""
+        pairs = (left << 32) + right
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pairs, self.made[at], -1)
+
+    def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Split many words at once as :meth:`split` does, by one merge of each in every round.
+
+        Returns the symbols that are left, and the word of each.
+        """
+        word = np.repeat(np.arange(len(lengths)), lengths)
+        made = np.full(len(symbols), -1)  # of each symbol and the next one
+        inner = np.flatnonzero(word[1:] == word[:-1])
+        made[inner] = self._joined(symbols[inner], symbols[inner + 1])
+        done = [(symbols[:0], word[:0])]
+        while len(symbols):
+            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+            rank = self.rank_of[made]
+            lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.r_[first, len(word)]))
+            over = np.isinf(lowest)
+            done.append((symbols[over], word[over]))
+            at = np.flatnonzero((rank == lowest) & ~over)
+            if not len(at):
+                break
+            at = at[np.r_[True, word[at[1:]] != word[at[:-1]]]]  # the leftmost of each word
+            symbols[at] = made[at]
+            stay = ~over
+            stay[at + 1] = False
+            at = (np.cumsum(stay) - 1)[at]
+            symbols, word, made = symbols[stay], word[stay], made[stay]
+            made[at] = -1
+            for left in (at[at + 1 < len(word)], at[at > 0] - 1):
+                left = left[word[left] == word[left + 1]]
+                made[left] = self._joined(symbols[left], symbols[left + 1])
+        return np.concatenate([d[0] for d in done]), np.concatenate([d[1] for d in done])
+
     def _split_all(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        raw = data.tobytes()
-        made = [self.split(raw[a:b].decode()) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        return np.array([i for ids in made for i in ids], np.int64), np.array([len(ids) for ids in made])
+        """All ids of the words that lie between the given places, and how many each has."""
+        long = ends - starts > LONG_WORD
+        short = np.flatnonzero(~long)
+        flat = data[ragged(starts[short], (ends - starts)[short])]
+        opens = flat & 0xC0 != 0x80
+        edges = np.r_[0, np.cumsum(opens)][np.r_[0, np.cumsum((ends - starts)[short])]]
+        points = np.frombuffer(flat.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
+        symbols, word = self._merge(self.symbol_of[points].astype(np.int64), np.diff(edges))
+        # Characters that are no pieces become the ids of their bytes.
+        strange = np.flatnonzero(symbols < 0)
+        raw = np.frombuffer((~symbols[strange]).astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
+        sizes = np.ones(len(symbols), np.int64)
+        sizes[strange] = np.diff(np.r_[np.flatnonzero(raw & 0xC0 != 0x80), len(raw)])
+        ids, word = np.repeat(symbols, sizes), short[np.repeat(word, sizes)]
+        ids[ragged((np.cumsum(sizes) - sizes)[strange], sizes[strange])] = np.array(self.byte_ids)[raw]
+        for k in np.flatnonzero(long).tolist():
+            more = self.split(data[starts[k] : ends[k]].tobytes().decode())
+            ids, word = np.r_[ids, more], np.r_[word, np.full(len(more), k)]
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(starts))
 
     def encode(self, data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of a block of texts with begin and end ids, where each one's source starts, and the borders between texts."""
@@ -329,16 +407,22 @@ def decode(ids: Column | str, model: str | None = None) -> Column:
     return texts(ids)
 
 
+def _packed(lists: pa.ListArray) -> pa.Array:
+    """Each list as the little-endian bytes of its 32-bit numbers."""
+    offsets = pa.py_buffer(lists.offsets.to_numpy() * np.int32(4))
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets, pa.py_buffer(lists.values.to_numpy())])
+
+
 def round_trip(text: Column | str, model: str | None = None) -> Column:
-    """``ids`` and ``starts`` as :func:`encode` makes them, and the ``text`` that :func:`decode` makes of the ids."""
+    """``ids`` and ``starts`` of :func:`encode`, each packed as little-endian 32-bit numbers, and the ``text`` of :func:`decode`."""
     serialized = read_model(model)
 
-    @F.arrow_udf(StructType([*PIECES, StructField("text", StringType())]))
+    @F.arrow_udf(StructType([StructField("ids", BinaryType()), StructField("starts", BinaryType()), StructField("text", StringType())]))
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _model(serialized)
         for texts in batches:
             ids, starts = _encoded(texts, known)
-            yield pa.StructArray.from_arrays([ids, starts, known.decode(ids)], ["ids", "starts", "text"])
+            yield pa.StructArray.from_arrays([_packed(ids), _packed(starts), known.decode(ids)], ["ids", "starts", "text"])
         known.memory.forget()
 
     return both(text)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from .frames import document_key, settled
+from .frames import document_key, settled, unused
 from .textarrays import BLOCK_BYTES, blocks, range_hash, running_hash
 
 LENGTH = 400
@@ -230,10 +230,14 @@ def without(text: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """All rows and columns of ``docs``, with ``repeats``: the merged byte spans that occur elsewhere."""
-    spans = repeated_spans(docs, doc_id, text)
-    keyed = docs.withColumn("document", document_key(doc_id, text)).join(spans, "document", "left")
-    return keyed.select(*[F.col(c) for c in docs.columns if c != "repeats"], merged("found").alias("repeats"))
+    """All rows and columns of ``docs``, with ``repeats``: the merged byte spans that occur elsewhere.
+
+    A column of that name is replaced; others keep their values, whatever they are called.
+    """
+    key, found = unused(docs, "document"), unused(docs, "found")
+    spans = repeated_spans(docs, doc_id, text).select(F.col("document").alias(key), F.col("found").alias(found))
+    keyed = docs.withColumn(key, document_key(doc_id, text)).join(spans, key, "left")
+    return keyed.select(*[F.col(c) for c in docs.columns if c != "repeats"], merged(found).alias("repeats"))
 
 
 def remaining(text: str = "text") -> Column:
