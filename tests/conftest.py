@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEEDS = ["pos_transactions", "product_feed", "store_feed", "feed_lines"]
+FEEDS = ["pos_transactions", "product_feed", "store_feed", "feed_lines", "receipt_lines", "store_updates"]
 
 
 def data_root() -> str:

@@ -19,6 +19,7 @@ only at the end, so every sum is exact to the cent.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,19 +43,26 @@ OUTCOME = "rejection_reason"
 _KNOWN = "__store_known"
 
 
-def tag_survivors(sales: DataFrame, store_list: DataFrame) -> DataFrame:
-    """Deduplicated lines with a non-NULL id, tagged with their rejection reason (NULL if clean)."""
-    keyed = sales.filter(F.col("transaction_id").isNotNull()).select(*LANDED_FIELDS)
-    survivors = keep_latest(keyed, ["transaction_id"], sale_version_order())
+def tag_survivors(sales: DataFrame, store_list: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Deduplicated lines with a non-NULL id, tagged with their rejection reason (NULL if clean).
+
+    ``more`` names columns of the feed that are kept besides those of every sale line.
+    """
+    keyed = sales.filter(F.col("transaction_id").isNotNull()).select(*LANDED_FIELDS, *more)
+    return tag_winners(keep_latest(keyed, ["transaction_id"], sale_version_order(more)), store_list)
+
+
+def tag_winners(winners: DataFrame, store_list: DataFrame) -> DataFrame:
+    """Lines that are already one version per id, tagged with the first rule that each breaks."""
     known = known_store_ids(store_list).withColumn(_KNOWN, F.lit(True))
     return (
-        survivors.join(known, "store_id", "left")
+        winners.join(known, "store_id", "left")
         .withColumn(
             OUTCOME,
             F.when(any_failed(sale_rules()), F.lit(REASON_INVALID))
             .when(F.col(_KNOWN).isNull(), F.lit(REASON_UNKNOWN_STORE)),
         )
-        .select(*LANDED_FIELDS, OUTCOME)
+        .select(*winners.columns, OUTCOME)
     )
 
 
@@ -68,7 +76,7 @@ def null_id_rejects(sales: DataFrame) -> DataFrame:
 
 
 def derive_columns(valid: DataFrame) -> DataFrame:
-    """Amounts, parsed sale time and date, and the guest default, in silver column order."""
+    """Amounts, parsed sale time and date, and the guest default, in silver column order; other columns last."""
     gross = gross_amount("quantity", "unit_price")
     ts = parse_sale_time("transaction_ts")
     return (
@@ -77,7 +85,7 @@ def derive_columns(valid: DataFrame) -> DataFrame:
         .withColumn("transaction_ts", ts)
         .withColumn("transaction_date", utc_date("transaction_ts"))
         .withColumn("customer_id", default_guest("customer_id"))
-        .select(*SILVER_FIELDS)
+        .select(*SILVER_FIELDS, *[c for c in valid.columns if c not in SILVER_FIELDS])
     )
 
 

@@ -29,10 +29,10 @@ def newest_first(ts: str, then: Sequence[str]) -> list[Column]:
     return [F.col(ts).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in then]
 
 
-def sale_version_order() -> list[Column]:
-    """Order of the versions of one sale line: latest landing first, then every other column."""
+def sale_version_order(more: Sequence[str] = ()) -> list[Column]:
+    """Order of the versions of one sale line: latest landing first, then every other column, ``more`` last."""
     rest = [c for c in LANDED_FIELDS if c not in ("transaction_id", "ingestion_ts")]
-    return newest_first("ingestion_ts", rest)
+    return newest_first("ingestion_ts", [*rest, *more])
 
 
 def dedup_latest(sales: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -46,18 +46,21 @@ def dedup_latest(sales: DataFrame, key: str = "transaction_id") -> DataFrame:
     return keep_latest(keyed, [key], sale_version_order()).unionByName(unkeyed)
 
 
-def latest_products(catalog: DataFrame) -> DataFrame:
-    """One current row per product: latest snapshot, then category and price ascending."""
-    cols = [c for c in PRODUCT_FIELDS]
-    return keep_latest(
-        catalog.select(*cols), ["product_id"], newest_first("ingestion_ts", ["category", "unit_price"])
-    )
+def latest_products(catalog: DataFrame, at_each_time: bool = False) -> DataFrame:
+    """One current row per product: latest snapshot, then category and price ascending.
+
+    With ``at_each_time`` one row per product and snapshot time.
+    """
+    keys = ["product_id", "ingestion_ts"] if at_each_time else ["product_id"]
+    order = newest_first("ingestion_ts", ["category", "unit_price"])
+    return keep_latest(catalog.select(*PRODUCT_FIELDS), keys, order)
 
 
-def latest_stores(store_list: DataFrame) -> DataFrame:
-    """One current row per store: latest snapshot, then name, region and opening date ascending."""
-    return keep_latest(
-        store_list.select(*STORE_FIELDS),
-        ["store_id"],
-        newest_first("ingestion_ts", ["store_name", "region", "opened_date"]),
-    )
+def latest_stores(store_list: DataFrame, at_each_time: bool = False) -> DataFrame:
+    """One current row per store: latest snapshot, then name, region and opening date ascending.
+
+    With ``at_each_time`` one row per store and snapshot time.
+    """
+    keys = ["store_id", "ingestion_ts"] if at_each_time else ["store_id"]
+    order = newest_first("ingestion_ts", ["store_name", "region", "opened_date"])
+    return keep_latest(store_list.select(*STORE_FIELDS), keys, order)

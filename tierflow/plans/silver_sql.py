@@ -116,28 +116,32 @@ SELECT t.*, ls.region FROM pos_transactions AS t LEFT JOIN ls ON t.store_id = ls
 # with their rejection reason, ``clean`` the clean lines with exact decimal
 # amounts, ``lp`` and ``ls`` the current dimension rows.  Reports append
 # their own SELECT.  ``clean_ctes`` builds the same chain over another
-# source of landed lines, with every CTE name prefixed.
-def clean_ctes(source: str = "pos_transactions", prefix: str = "") -> str:
+# source of landed lines or stores, with every CTE name prefixed.  ``more`` is a
+# column that only this source has; it comes last in the version order.
+def clean_ctes(
+    source: str = "pos_transactions", prefix: str = "", stores: str = "store_feed", more: str | None = None
+) -> str:
     p = prefix
+    column, order = (f", {more}", f", {more} ASC NULLS LAST") if more else ("", "")
     return f"""
 {p}lp AS ({LATEST_PRODUCTS_SQL}),
 {p}ls AS ({LATEST_STORES_SQL}),
 {p}survivors AS (
-  SELECT {LANDED_COLUMNS} FROM (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {SALE_VERSION_ORDER_SQL}) AS rn
+  SELECT {LANDED_COLUMNS}{column} FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY {SALE_VERSION_ORDER_SQL}{order}) AS rn
     FROM {source} WHERE transaction_id IS NOT NULL) AS v
   WHERE rn = 1),
 {p}tagged AS (
   SELECT v.*,
          CASE WHEN {INVALID_PREDICATE_SQL} THEN 'invalid_quantity_or_null_key'
-              WHEN NOT EXISTS (SELECT 1 FROM store_feed AS s WHERE s.store_id = v.store_id)
+              WHEN NOT EXISTS (SELECT 1 FROM {stores} AS s WHERE s.store_id = v.store_id)
               THEN 'unknown_store' END AS rejection_reason
   FROM {p}survivors AS v),
 {p}repaired AS (
   SELECT t.transaction_id, t.store_id, t.product_id, t.quantity,
          coalesce(t.unit_price, lp.unit_price) AS unit_price, t.unit_price AS landed_price,
          t.discount_pct, t.transaction_ts AS ts_text,
-         t.payment_method, coalesce(t.customer_id, 'GUEST') AS customer_id, t.source_file, t.ingestion_ts
+         t.payment_method, coalesce(t.customer_id, 'GUEST') AS customer_id, t.source_file, t.ingestion_ts{column}
   FROM {p}tagged AS t LEFT JOIN {p}lp AS lp ON t.product_id = lp.product_id
   WHERE t.rejection_reason IS NULL),
 {p}clean AS (
@@ -149,7 +153,7 @@ def clean_ctes(source: str = "pos_transactions", prefix: str = "") -> str:
          round(CAST(quantity AS DECIMAL(10,0)) * TRY_CAST(unit_price AS DECIMAL(12,2))
                * CAST(100 - discount_pct AS DECIMAL(10,0)) * 0.01, 2) AS net_amount,
          CAST(coalesce(try_strptime(ts_text, '%Y-%m-%dT%H:%M:%S'),
-                       try_strptime(ts_text, '%Y-%m-%d %H:%M:%S')) AS DATE) AS transaction_date
+                       try_strptime(ts_text, '%Y-%m-%d %H:%M:%S')) AS DATE) AS transaction_date{column}
   FROM {p}repaired),
 {p}quarantine AS (
   SELECT {LANDED_COLUMNS}, 'null_transaction_id' AS rejection_reason
