@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import partial
+
 import pytest
 
 from tierflow.plans import (
@@ -21,6 +24,9 @@ from tierflow.plans import (
 
 from .conftest import assert_matches_sql, sf_dir
 
+#: The sales of the test tables end with 2025.
+AS_OF = dt.date(2026, 1, 1)
+
 CASES = {
     "latest_products": (silver.latest_products, silver_sql.LATEST_PRODUCTS_SQL),
     "latest_stores": (silver.latest_stores, silver_sql.LATEST_STORES_SQL),
@@ -47,9 +53,9 @@ CASES = {
     "customer_summary": (gold.customer_summary, gold_sql.CUSTOMER_SUMMARY_SQL),
     "region_performance": (gold.region_performance, gold_sql.REGION_PERFORMANCE_SQL),
     "gold_tables": (gold.gold_tables, gold_sql.GOLD_TABLES_SQL),
-    "top_categories": (gold.top_categories, gold_sql.TOP_CATEGORIES_SQL),
-    "filter_trailing_days": (gold.filter_trailing_days, gold_sql.FILTER_TRAILING_DAYS_SQL),
-    "freshness_gate": (gold.freshness_gate, gold_sql.FRESHNESS_GATE_SQL),
+    "top_categories": (partial(gold.top_categories, as_of=AS_OF), gold_sql.TOP_CATEGORIES_SQL),
+    "filter_trailing_days": (partial(gold.filter_trailing_days, as_of=AS_OF), gold_sql.FILTER_TRAILING_DAYS_SQL),
+    "freshness_gate": (partial(gold.freshness_gate, as_of=AS_OF), gold_sql.FRESHNESS_GATE_SQL),
     "check_constraints": (gold.check_constraints, gold_sql.CHECK_CONSTRAINTS_SQL),
     "discount_impact": (reports.discount_impact, reports_sql.DISCOUNT_IMPACT_SQL),
     "payment_mix": (reports.payment_mix, reports_sql.PAYMENT_MIX_SQL),
@@ -67,7 +73,7 @@ CASES = {
     "revenue_cube": (reports.revenue_cube, reports_sql.REVENUE_CUBE_SQL),
     "store_rankings": (reports.store_rankings, reports_sql.STORE_RANKINGS_SQL),
     "top_products_per_category": (reports.top_products_per_category, reports_sql.TOP_PRODUCTS_PER_CATEGORY_SQL),
-    "customer_rfm": (reports.customer_rfm, reports_sql.CUSTOMER_RFM_SQL),
+    "customer_rfm": (partial(reports.customer_rfm, as_of=AS_OF), reports_sql.CUSTOMER_RFM_SQL),
     "customer_cohorts": (reports.customer_cohorts, reports_sql.CUSTOMER_COHORTS_SQL),
     "weekday_hour_profile": (reports.weekday_hour_profile, reports_sql.WEEKDAY_HOUR_PROFILE_SQL),
     "catalog_price_changes": (reports.catalog_price_changes, reports_sql.CATALOG_PRICE_CHANGES_SQL),
@@ -76,9 +82,9 @@ CASES = {
     "csv_header_check": (raw.csv_header_check, raw_sql.CSV_HEADER_CHECK_SQL),
     "land_raw": (raw.land_raw, raw_sql.LAND_RAW_SQL),
     "write_partitioned": (raw.write_partitioned, raw_sql.WRITE_PARTITIONED_SQL),
-    "table_row_counts": (raw.table_row_counts, raw_sql.TABLE_ROW_COUNTS_SQL),
+    "table_row_counts": (partial(raw.table_row_counts, as_of=AS_OF), raw_sql.TABLE_ROW_COUNTS_SQL),
     "conform_serving_types": (serving.conform_serving_types, serving_sql.CONFORM_SERVING_TYPES_SQL),
-    "publish_serving": (serving.publish_serving, serving_sql.PUBLISH_SERVING_SQL),
+    "publish_serving": (partial(serving.publish_serving, as_of=AS_OF), serving_sql.PUBLISH_SERVING_SQL),
     "incremental_silver_merge": (incremental.incremental_silver_merge, incremental_sql.INCREMENTAL_SILVER_MERGE_SQL),
     "customer_summary_upsert": (incremental.customer_summary_upsert, incremental_sql.CUSTOMER_SUMMARY_UPSERT_SQL),
     "daily_store_sales_refresh_dates": (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,10 @@ def month_start(date: Column | str) -> Column:
     """First day of the date's month."""
     c = F.col(date) if isinstance(date, str) else date
     return F.trunc(c, "month")
+
+
+def reporting_date(as_of: dt.date | str | None) -> dt.date:
+    """The date that trailing windows and checks look back from: the given one, or today in UTC."""
+    if as_of is None:
+        return dt.datetime.now(dt.timezone.utc).date()
+    return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)

@@ -44,14 +44,11 @@ def daily_store_sales(clean: DataFrame) -> DataFrame:
 def category_performance(clean: DataFrame, current_products: DataFrame) -> DataFrame:
     """Per sale date and category as stored in the catalog: net revenue and units.
 
-    Lines are summed per product before the catalog is joined, so a hot product
-    reaches the join as one row a day.
+    Lines meet the catalog where they are read while it is small enough to send to
+    all tasks; beyond that adaptive execution splits the hot products of the join.
     """
-    per_product = clean.groupBy("transaction_date", "product_id").agg(
-        F.sum("net_amount").alias("net_amount"), F.sum("quantity").alias("quantity")
-    )
     return (
-        attach_category(per_product, current_products)
+        attach_category(clean, current_products)
         .groupBy("transaction_date", "category")
         .agg(
             F.sum("net_amount").cast("decimal(28,2)").alias("net_revenue"),

@@ -45,14 +45,23 @@ def bronze_paths(out: str) -> dict[str, str]:
 
 
 def bronze_sales_from_files(spark: SparkSession, landing_root: str, run_ts) -> DataFrame:
-    """Every drop file under the landing root, typed by position, with lineage columns."""
-    raw = drops.read_sale_csv(spark, landing_root)
+    """Every drop file under the landing root, typed by position, with lineage columns.
+
+    Files with another header than the declared one would be misread, so they are left out.
+    """
+    declared = drops.declared_files(spark, landing_root).filter("header_matches").select("source_file")
+    raw = drops.read_sale_csv(spark, landing_root).join(declared, "source_file", "left_semi")
     return add_lineage(raw.select(*SALE_FIELDS, "source_file"), run_ts).select(*BRONZE_SALE_FIELDS)
 
 
 def run_bronze_transactions(spark: SparkSession, landing_root: str, out: str, run_ts) -> int:
-    """Ingest all daily CSV drops into the bronze sales table, replacing it."""
+    """Ingest all daily CSV drops into the bronze sales table, replacing it.
+
+    Files that were left out for their header are listed in ``_set_aside``.
+    """
     configure(spark)
+    misread = drops.declared_files(spark, landing_root).filter("NOT header_matches").select("source_file")
+    writers.overwrite(misread, f"{out.rstrip('/')}/_set_aside")
     return writers.overwrite(bronze_sales_from_files(spark, landing_root, run_ts), bronze_paths(out)["transactions"])
 
 

@@ -1,12 +1,14 @@
-"""Aggregate (gold) jobs and the analyst queries and checks over them."""
+"""Aggregate (gold) jobs and the analyst queries and checks over them.
 
-from __future__ import annotations
+Trailing windows and the freshness gate look back from ``as_of``, or from today without one.
+"""
 
-import datetime as dt
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.times import reporting_date
 from ..operators import quality
 from ..operators import sales as ops
 from ..operators.cleaning import as_report
@@ -17,10 +19,6 @@ from ..sources.lineage import timestamp_literal
 from . import layers
 from .inputs import Feeds, load_feeds
 
-# Reporting date used when a caller passes none: the close of the 2025 trading
-# year. Trailing windows and the freshness gate are measured back from it.
-DEFAULT_AS_OF = dt.date(2026, 1, 1)
-
 
 def gold_frames(feeds: Feeds) -> dict[str, DataFrame]:
     """The four aggregate tables (exact decimals) of the landed feeds."""
@@ -69,35 +67,47 @@ def gold_tables(spark: SparkSession, root: str, out: str | None = None) -> DataF
     )
 
 
-def top_categories(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 5, days: int = 30) -> DataFrame:
+def top_categories(spark: SparkSession, root: str, as_of=None, k: int = 5, days: int = 30) -> DataFrame:
     """The ``k`` categories with the highest net revenue over the trailing ``days``."""
     feeds = load_feeds(spark, root)
     perf = ops.category_performance(feeds.cleaned().clean, feeds.current_products)
-    return as_report(ops.top_categories(perf, as_of, k, days))
+    return as_report(ops.top_categories(perf, reporting_date(as_of), k, days))
 
 
-def filter_trailing_days(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = 30) -> DataFrame:
+def filter_trailing_days(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
     """Daily store sales rows dated on or after ``as_of`` minus ``days``."""
     feeds = load_feeds(spark, root)
-    return as_report(ops.filter_trailing_days(ops.daily_store_sales(feeds.cleaned().clean), as_of, days))
+    return as_report(ops.filter_trailing_days(ops.daily_store_sales(feeds.cleaned().clean), reporting_date(as_of), days))
 
 
-def freshness_gate(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def freshness_gate(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Whether the day before ``as_of`` has daily store sales."""
     feeds = load_feeds(spark, root)
-    return quality.freshness_gate(ops.daily_store_sales(feeds.cleaned().clean), as_of)
+    return quality.freshness_gate(ops.daily_store_sales(feeds.cleaned().clean), reporting_date(as_of))
+
+
+def written_gold(spark: SparkSession, root: str, out: str | None = None) -> dict[str, DataFrame]:
+    """The four aggregate tables, built in one cleaning run and read back from where they were written."""
+    feeds = load_feeds(spark, root)
+    out = out or scratch_path(spark, "gold")
+    layers.run_gold(spark, feeds.cleaned().clean, feeds.current_products, feeds.current_stores, out)
+    return {name: layers.read_gold(spark, out, name) for name in GOLD_TABLES}
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Violations of the serving contract of each aggregate table."""
-    return quality.check_constraints(gold_frames(load_feeds(spark, root)))
+    """Violations of the serving contract of each aggregate table, as written."""
+    return quality.check_constraints(written_gold(spark, root))
 
 
-def quality_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFrame:
-    """Alert records for every failed freshness or constraint check."""
-    feeds = load_feeds(spark, root)
-    frames = gold_frames(feeds)
+def write_alerts(tables: dict[str, DataFrame], as_of, run_ts, path: str) -> int:
+    """Check written aggregate tables and write one alert row per failed check; return how many."""
+    freshness = quality.freshness_gate(tables["daily_store_sales"], as_of)
     stamp = timestamp_literal(run_ts) if run_ts is not None else F.current_timestamp()
-    return quality.quality_alerts(
-        quality.freshness_gate(frames["daily_store_sales"], as_of), quality.check_constraints(frames), stamp
-    )
+    return writers.overwrite(quality.quality_alerts(freshness, quality.check_constraints(tables), stamp), path)
+
+
+def quality_alerts(spark: SparkSession, root: str, as_of=None, run_ts=None, out: str | None = None) -> DataFrame:
+    """Write alert records for every failed freshness or constraint check, and return them."""
+    path = (out or scratch_path(spark, "alerts")).rstrip("/") + "/_alerts"
+    write_alerts(written_gold(spark, root), reporting_date(as_of), run_ts, path)
+    return writers.read_table(spark, path, schema="table_name string, check_name string, alert_time timestamp, message string")

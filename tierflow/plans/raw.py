@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.times import reporting_date
 from ..operators.cleaning import as_report
 from ..session import configure, scratch_path
 from ..sources import drops, files, tables, writers
 from . import layers
-from .gold import DEFAULT_AS_OF
 from .inputs import load_feeds
 from .refresh import refresh_from_feeds, tables_frame
 
 
-
 def land_raw(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every landed sale line to a CSV landing zone, one folder per landing date."""
     configure(spark)
@@ -38,10 +37,10 @@ def write_partitioned(spark: SparkSession, root: str, out: str | None = None) ->
     return written.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def table_row_counts(spark: SparkSession, root: str, out: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def table_row_counts(spark: SparkSession, root: str, out: str | None = None, as_of=None) -> DataFrame:
     """Rows written to each layer table by a full refresh of the landed feeds."""
     feeds = load_feeds(spark, root)
-    report = refresh_from_feeds(spark, feeds, out or scratch_path(spark, "refresh"), as_of)
+    report = refresh_from_feeds(spark, feeds, out or scratch_path(spark, "refresh"), reporting_date(as_of))
     return tables_frame(spark, report)
 
 

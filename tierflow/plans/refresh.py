@@ -15,12 +15,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import quality
 from ..schemas import GOLD_TABLES
 from ..session import configure
 from ..sources import writers
-from ..sources.lineage import timestamp_literal
 from . import bronze, layers
+from .gold import write_alerts
 from .inputs import Feeds
 from .serving import publish
 
@@ -111,11 +110,7 @@ def run_refresh(
         report.stages.append((name, int(sum(counts.values())), time.perf_counter() - start))
 
     gold_tables = {n: writers.read_table(spark, layers.gold_paths(gold_out)[n]) for n in GOLD_TABLES}
-    freshness = quality.freshness_gate(gold_tables["daily_store_sales"], as_of)
-    constraints = quality.check_constraints(gold_tables)
-    stamp = run_ts if run_ts is not None else time.strftime("%Y-%m-%d %H:%M:%S", time.gmtime())
-    alerts = quality.quality_alerts(freshness, constraints, timestamp_literal(stamp))
-    report.alerts = writers.overwrite(alerts, f"{base}/_alerts/batch_id={batch_id}")
+    report.alerts = write_alerts(gold_tables, as_of, run_ts, f"{base}/_alerts/batch_id={batch_id}")
     if serving_root:
         report.published = publish(spark, gold_tables, serving_root, as_of)
     return report

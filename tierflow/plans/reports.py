@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..functions.times import reporting_date
 from ..operators import approx, models
 from ..operators import reports as ops
 from ..operators import sales
 from ..operators.cleaning import as_report
-from .gold import DEFAULT_AS_OF
 from .inputs import load_feeds
 
 
-
 def _clean(spark: SparkSession, root: str):
     feeds = load_feeds(spark, root)
     return feeds, feeds.cleaned().clean
@@ -114,10 +113,10 @@ def top_products_per_category(spark: SparkSession, root: str, k: int = 10) -> Da
     return as_report(ops.top_products_per_category(clean, feeds.current_products, k))
 
 
-def customer_rfm(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def customer_rfm(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Recency, frequency and monetary value per known customer, with quintile scores."""
     _, clean = _clean(spark, root)
-    return ops.customer_rfm(sales.customer_summary(clean), as_of)
+    return ops.customer_rfm(sales.customer_summary(clean), reporting_date(as_of))
 
 
 def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
@@ -150,16 +149,16 @@ def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_top_products(clean)
 
 
-def customer_segments_kmeans(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def customer_segments_kmeans(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Four behaviour segments of known customers from recency, frequency and value."""
     _, clean = _clean(spark, root)
-    return models.kmeans_segments(ops.customer_rfm(sales.customer_summary(clean), as_of), k=4)
+    return models.kmeans_segments(ops.customer_rfm(sales.customer_summary(clean), reporting_date(as_of)), k=4)
 
 
-def customer_churn_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def customer_churn_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Each known customer's probability of buying nothing in the 30 days after ``as_of``."""
     _, clean = _clean(spark, root)
-    return models.churn_scores(clean, as_of, horizon_days=30)
+    return models.churn_scores(clean, reporting_date(as_of), horizon_days=30)
 
 
 def daily_sales_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:

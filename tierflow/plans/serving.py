@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.times import reporting_date
 from ..operators import quality
 from ..schemas import GOLD_TABLES
 from ..sources import serving
+from .gold import gold_frames, written_gold
 from .inputs import load_feeds
-from .gold import DEFAULT_AS_OF, gold_frames
 
 
 class ChecksFailed(RuntimeError):
@@ -41,10 +42,9 @@ def publish(
     return spark.createDataFrame(rows, "table_name string, published boolean, rows bigint")
 
 
-def publish_serving(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, serving_root: str | None = None) -> DataFrame:
+def publish_serving(spark: SparkSession, root: str, as_of=None, serving_root: str | None = None) -> DataFrame:
     """Build the aggregate tables, check them and publish those that pass."""
-    tables = gold_frames(load_feeds(spark, root))
-    return publish(spark, tables, serving_root, as_of)
+    return publish(spark, written_gold(spark, root), serving_root, reporting_date(as_of))
 
 
 def conform_serving_types(spark: SparkSession, root: str, table: str = "customer_summary") -> DataFrame:
@@ -56,6 +56,6 @@ def conform_serving_types(spark: SparkSession, root: str, table: str = "customer
     return serving.conform_serving_types(tables[table], table)
 
 
-def scan_serving(spark: SparkSession, as_of=DEFAULT_AS_OF, schema: str = serving.SERVING_SCHEMA) -> DataFrame:
+def scan_serving(spark: SparkSession, as_of=None, schema: str = serving.SERVING_SCHEMA) -> DataFrame:
     """The analyst query (top categories over the trailing 30 days) on the serving tables."""
-    return serving.scan_serving(spark, as_of, schema=schema)
+    return serving.scan_serving(spark, reporting_date(as_of), schema=schema)

@@ -111,6 +111,22 @@ def header_checks(lines: DataFrame) -> DataFrame:
     )
 
 
+def declared_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Per drop file: ``source_file`` and whether its header, without a byte-order mark, is the declared one."""
+    first = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .text(root)
+        .select(F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("block"), "value")
+        .withColumn("row", F.monotonically_increasing_id())
+        .filter("block = 0")
+        .groupBy("source_file")
+        .agg(F.min_by("value", "row").alias("header"))
+    )
+    bare = F.regexp_replace(F.regexp_replace("header", "^" + BOM, ""), "\r$", "")
+    return first.select("source_file", (bare == F.lit(EXPECTED_HEADER)).alias("header_matches"))
+
+
 def read_sale_csv(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Every drop file under ``root`` read with Spark's CSV source: declared schema bound by
     position, header line skipped, unparseable fields NULL, plus the file's path."""
