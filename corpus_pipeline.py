@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.llm import bpe, exact, jobs, mixing, near, toxicity
-from tierflow.llm.frames import settled, unused
+from tierflow.llm.frames import in_small_batches, settled, unused
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,6 +36,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document with its token ids and, as a check, whether they decode to its text."""
+    in_small_batches(spark)
     made = unused(docs, "made")
     encoded = docs.withColumn(made, bpe.round_trip("text"))
     same = F.col(made)["text"] == F.coalesce("text", F.lit(""))

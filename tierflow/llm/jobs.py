@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from . import bpe, chat, exact, middle, mixing, near, pieces, repeats, secrets, tokenfile, toxicity, vectors
+from .frames import in_small_batches
 
 #: Closes each document in token files.
 END_OF_DOCUMENT = 2
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    in_small_batches(spark)
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
