@@ -8,6 +8,7 @@ one running sum gives for every range at once.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,16 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return flat[borders[0] : borders[-1]], borders - borders[0]
 
 
+#: The C library's function that hands freed memory back; only some have it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: 0)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: workers live on between tasks, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    _trim(0)
+
+
 def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a column into runs of whole texts of about ``limit`` bytes: first row, end row, bytes, borders."""
     data, borders = utf8(column)
@@ -44,6 +55,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, in
         end = min(max(end, first + 1), rows)
         yield first, end, data[borders[first] : borders[end]], borders[first : end + 1] - borders[first]
         first = end
+    release_memory()
 
 
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:

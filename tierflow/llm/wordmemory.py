@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 
-from .textarrays import ragged
+from .textarrays import ragged, release_memory
 
 #: Words kept in memory by one Python worker before it starts afresh.
 REMEMBERED_WORDS = 300_000
@@ -26,7 +25,7 @@ class WordMemory:
     def forget(self) -> None:
         self.known, self.entry = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.starts, self.counts, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def entries(self, hashes: np.ndarray, encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The entry of each word, given by distinct hashes.
