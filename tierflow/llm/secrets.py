@@ -14,6 +14,7 @@ Positions count code points from 0, ends are exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -75,6 +76,35 @@ ALLOWED = (
 )
 
 
+#: Elements that a running pass appends to one list; appending copies the list.
+BLOCK = 256
+
+
+def _running(items: Column, step: Callable[[Column, Column], tuple[Column, Column]], type_: str) -> Column:
+    """What ``step`` makes of each item and of a number carried from item to item, from 0 on.
+
+    ``step`` gives the next number and a value of type ``type_``.  Values are gathered
+    in blocks, because one growing list would cost the square of its length.
+    """
+    state = lambda at, made: F.struct(at.alias("at"), made.alias("made"))
+    # The items are named first: an expression inside a lambda is computed again for every element.
+    starts = lambda n: F.when(n > 0, F.sequence(F.lit(1), n, F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+    blocks = F.transform(
+        F.array(items), lambda all_: F.transform(starts(F.size(all_)), lambda first: F.slice(all_, first, BLOCK))
+    )[0]
+    one, many = F.array().cast(f"array<{type_}>"), F.array().cast(f"array<array<{type_}>>")
+
+    def add(s: Column, x: Column) -> Column:
+        at, value = step(s["at"], x)
+        return state(at, F.array_append(s["made"], value))
+
+    def add_block(s: Column, block: Column) -> Column:
+        block = F.aggregate(block, state(s["at"], one), add)
+        return F.transform(F.array(block), lambda b: state(b["at"], F.array_append(s["made"], b["made"])))[0]
+
+    return F.aggregate(blocks, state(F.lit(0), many), add_block, lambda s: F.flatten(s["made"]))
+
+
 def _spans(text: Column, pattern: str, group: int) -> Column:
     """Start, end and value (a group) of each match, from left to right.
 
@@ -86,59 +116,69 @@ def _spans(text: Column, pattern: str, group: int) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
-    def add(state: Column, x: Column) -> Column:
-        first = state["at"] + F.length(x["gap"])
+    def place(at: Column, x: Column) -> tuple[Column, Column]:
+        first = at + F.length(x["gap"])
         end = first + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(first.alias("start"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(
-            end.alias("at"),
-            F.when(x["match"].isNull(), state["spans"]).otherwise(F.array_append(state["spans"], span)).alias("spans"),
-        )
+        return end, F.struct(first.alias("start"), end.alias("end"), x["value"].alias("value"))
 
-    return F.when(text.rlike(pattern), F.aggregate(found, start, add, lambda s: s["spans"])).otherwise(empty)
+    spans = _running(found, place, "struct<start:int,end:int,value:string>")
+    # The piece after the last match has no match of its own.
+    spans = F.filter(spans, lambda s: s["value"].isNotNull())
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
 
 
-def _weight(count: Column) -> Column:
-    """What a character that occurs ``count`` times adds to the sum behind the entropy."""
-    return F.when(count > 0, count * F.log2(F.greatest(count, F.lit(1)))).otherwise(0.0)
+#: What one more character adds to the sum behind the entropy, by how often the window has it already.
+GAINS = [(c + 1) * math.log2(c + 1) - c * math.log2(c or 1) for c in range(WINDOW)]
+#: Windows that are followed from one start; a long string is taken in several such stretches.
+STRETCH = 256
 
 
-def _random_part(characters: Column, bits: Column) -> Column:
+def _random_part(value: Column, bits: Column) -> Column:
     """First start and last start of windows with at least ``bits`` of entropy; NULLs if there is none.
 
     The entropy of a window is log2(w) - sum / w, where the sum runs over c * log2(c)
     for the count c of each distinct character.
     """
     most = WINDOW * (math.log2(WINDOW) - bits) + 1e-9
-    count = lambda window, c: F.size(F.filter(window, lambda x: x == c)).cast("double")
-    first = F.slice(characters, 1, WINDOW)
-    total = F.aggregate(F.array_distinct(first), F.lit(0.0), lambda s, c: s + _weight(count(first, c)))
-    nowhere = F.lit(None).cast("int")
-    start = F.struct(
-        total.alias("sum"),
-        F.when(total <= most, 0).otherwise(nowhere).alias("first"),
-        F.when(total <= most, 0).otherwise(nowhere).alias("last"),
-    )
+    gains = F.array(*[F.lit(g) for g in GAINS])
+    count = lambda part, c: F.length(part) - F.length(F.replace(part, c, F.lit("")))
+    at = lambda part, i, n=1: F.substring(part, i, F.lit(n))
+    state = lambda total, first, last: F.struct(total.alias("sum"), first.alias("first"), last.alias("last"))
+
+    def follow(begin: Column) -> Column:
+        part = F.substring(value, begin + 1, F.lit(STRETCH + WINDOW - 1))
+        return F.transform(F.array(part), lambda part: _follow(part, begin))[0]
+
+    def _follow(part: Column, begin: Column) -> Column:
+        # The first window grows character by character, later ones lose one and gain one.
+        total = F.aggregate(
+            F.sequence(F.lit(1), F.lit(WINDOW)),
+            F.lit(0.0),
+            lambda s, i: s + gains[count(F.substring(part, F.lit(1), i - 1), at(part, i))],
+        )
+        nowhere = F.lit(None).cast("int")
+
+        def judge(total: Column, s: Column, i: Column) -> Column:
+            hit = total <= most
+            first = F.when(hit, F.coalesce(s["first"], begin + i)).otherwise(s["first"])
+            return state(total, first, F.when(hit, begin + i).otherwise(s["last"]))
+
+        def slide(s: Column, i: Column) -> Column:
+            both = at(part, i + 1, WINDOW - 1)
+            total = s["sum"] - gains[count(both, at(part, i))] + gains[count(both, at(part, i + WINDOW))]
+            return F.transform(F.array(total), lambda total: judge(total, s, i))[0]
 
-    def slide(state: Column, i: Column) -> Column:
-        between = F.slice(characters, i + 1, WINDOW - 1)  # what both windows share
-        left, entered = count(between, characters[i - 1]), count(between, characters[i + WINDOW - 1])
-        changed = state["sum"] - _weight(left + 1) + _weight(left) + _weight(entered + 1) - _weight(entered)
-        return F.transform(
-            F.array(changed),
-            lambda total: F.struct(
-                total.alias("sum"),
-                F.when(total <= most, F.coalesce(state["first"], i)).otherwise(state["first"]).alias("first"),
-                F.when(total <= most, i).otherwise(state["last"]).alias("last"),
-            ),
-        )[0]
+        start = F.transform(F.array(total), lambda total: judge(total, state(total, nowhere, nowhere), F.lit(0)))[0]
+        steps = F.length(part) - WINDOW
+        moves = F.when(steps > 0, F.sequence(F.lit(1), steps)).otherwise(F.array().cast("array<int>"))
+        return F.aggregate(moves, start, slide)
 
-    steps = F.size(characters) - WINDOW
-    moves = F.when(steps > 0, F.sequence(F.lit(1), steps)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(moves, start, slide)
+    begins = F.sequence(F.lit(0), F.length(value) - WINDOW, F.lit(STRETCH))
+    return F.transform(
+        F.array(F.transform(begins, follow)),
+        lambda found: F.struct(F.array_min(found["first"]).alias("first"), F.array_max(found["last"]).alias("last")),
+    )[0]
 
 
 def _entropy_spans(text: Column, order: int) -> Column:
@@ -161,7 +201,7 @@ def _entropy_spans(text: Column, order: int) -> Column:
             s["start"].alias("start"),
             classify(s["value"]).alias("class"),
             F.when(reads_like_words(s["value"]), worded).otherwise(bits).alias("bits"),
-            F.split(s["value"], "").alias("characters"),
+            s["value"].alias("value"),
         ),
     )
     known = F.filter(listed, lambda s: s["class"] < len(CLASSES))
@@ -170,7 +210,7 @@ def _entropy_spans(text: Column, order: int) -> Column:
         lambda s: F.struct(
             s["start"].alias("start"),
             s["class"].alias("class"),
-            _random_part(s["characters"], F.get(s["bits"], s["class"])).alias("part"),
+            _random_part(s["value"], F.get(s["bits"], s["class"])).alias("part"),
         ),
     )
     kinds = F.array(*[F.lit(c.kind) for c in CLASSES])
@@ -185,6 +225,10 @@ def _entropy_spans(text: Column, order: int) -> Column:
     )
 
 
+#: A span as the functions below pass it on.
+SPAN = "struct<start:int,order:int,end:int,kind:string>"
+
+
 def _known_spans(text: Column, form: Form, order: int) -> Column:
     found = F.filter(_spans(text, form.pattern, form.group), lambda s: F.length(s["value"]) >= form.least)
     return F.transform(
@@ -195,6 +239,29 @@ def _known_spans(text: Column, form: Form, order: int) -> Column:
     )
 
 
+def _untouched(known: Column, random: Column) -> Column:
+    """All known spans, and those random ones that share no character with a known one.
+
+    One pass over the starts of known and the ends of random spans: when a random
+    span ends, every known one that began before is counted in the furthest end so far.
+    """
+    event = lambda s, at, is_known: F.struct(at.alias("at"), F.lit(is_known).alias("known"), s.alias("span"))
+    events = F.array_sort(
+        F.concat(
+            F.transform(known, lambda s: event(s, s["start"], True)),
+            F.transform(random, lambda s: event(s, s["end"], False)),
+        )
+    )
+
+    def judge(reach: Column, e: Column) -> tuple[Column, Column]:
+        further = F.when(e["known"], F.greatest(reach, e["span"]["end"])).otherwise(reach)
+        stays = e["known"] | (reach <= e["span"]["start"])
+        return further, F.struct(stays.alias("stays"), e["span"].alias("span"))
+
+    judged = _running(events, judge, f"struct<stays:boolean,span:{SPAN}>")
+    return F.transform(F.filter(judged, lambda j: j["stays"]), lambda j: j["span"])
+
+
 def secret_spans(text: Column) -> Column:
     """All secrets of a text by start: structs of start, order, end and kind.
 
@@ -203,19 +270,8 @@ def secret_spans(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     known = [_known_spans(text, form, order) for order, form in enumerate(FORMS)]
-    both = F.array(F.struct(F.concat(*known).alias("known"), _entropy_spans(text, len(FORMS)).alias("random")))
-    return F.transform(
-        both,
-        lambda b: F.array_sort(
-            F.concat(
-                b["known"],
-                F.filter(
-                    b["random"],
-                    lambda r: ~F.exists(b["known"], lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])),
-                ),
-            )
-        ),
-    )[0]
+    untouched = _untouched(F.concat(*known), _entropy_spans(text, len(FORMS)))
+    return F.array_sort(untouched)
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
