@@ -11,6 +11,7 @@ from tierflow.operators import models
 from tierflow.operators.reports import customer_rfm
 from tierflow.operators.sales import customer_summary
 from tierflow.plans.inputs import load_feeds
+from tierflow.sources import writers
 
 from .conftest import sf_dir
 
@@ -26,7 +27,7 @@ def test_auc_matches_brute_force(spark):
     pos = [s for y, s in rows if y == 1]
     neg = [s for y, s in rows if y == 0]
     want = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
-    assert abs(models.auc(df, "label", F.col("s")) - want) < 1e-12
+    assert abs(models.auc(df, "label", "s") - want) < 1e-12
 
 
 def test_kmeans_is_a_fixed_point(spark):
@@ -47,11 +48,13 @@ def test_kmeans_is_a_fixed_point(spark):
         assert abs(r.distance - d[r.segment]) <= 1e-6
 
 
-def test_churn_model_beats_recency_on_a_later_month(spark):
+def test_churn_model_beats_recency_on_a_later_month(spark, tmp_path):
     clean = _clean(spark)
+    # Jobs share a session with counted writes, which models must survive.
+    assert writers.overwrite(spark.range(3), str(tmp_path / "counted")) == 3
     auc = models.churn_auc(clean, dt.date(2025, 10, 1), dt.date(2025, 11, 1), horizon_days=30)
     held_out = models.churn_labels(clean, dt.date(2025, 11, 1), 30)
-    recency_auc = models.auc(held_out, "label", F.col("recency_days"))
+    recency_auc = models.auc(held_out, "label", "recency_days")
     assert auc > recency_auc
     assert auc > 0.55
     scores = models.churn_scores(clean, dt.date(2026, 1, 1))

@@ -11,11 +11,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .sales import exclude_guests
 
+#: Passes after which k-means that has not settled is an error.
+MOST_PASSES = 500
+
 SEGMENT_FEATURES = ["f_frequency", "f_monetary", "f_recency"]
 
 
@@ -29,79 +36,25 @@ def segment_features(rfm: DataFrame) -> DataFrame:
     )
 
 
-def _assign(features: DataFrame, centres: list[list[float]]) -> DataFrame:
-    """Nearest centre per row (ties go to the lower number) and the distance to it."""
-    dists = []
-    for c in centres:
-        sq = sum((F.col(f) - F.lit(float(v))) ** 2 for f, v in zip(SEGMENT_FEATURES, c))
-        dists.append(sq)
-    best = F.lit(0)
-    best_d = dists[0]
-    for i in range(1, len(dists)):
-        best = F.when(dists[i] < best_d, F.lit(i)).otherwise(best)
-        best_d = F.least(best_d, dists[i])
-    return features.withColumn("segment", best.cast("int")).withColumn("__sq", best_d)
-
-
-def _initial_centres(features: DataFrame, k: int) -> list[list[float]]:
-    stats = features.agg(
-        *[F.avg(f).alias(f"m_{f}") for f in SEGMENT_FEATURES],
-        *[F.stddev_pop(f).alias(f"s_{f}") for f in SEGMENT_FEATURES],
-    ).first()
-    score = sum(
-        (F.col(f) - F.lit(stats[f"m_{f}"] or 0.0)) / F.lit(stats[f"s_{f}"] or 1.0) for f in SEGMENT_FEATURES
-    )
-    scored = features.withColumn("__score", score)
-    probs = [i / k for i in range(1, k)]
-    cuts = scored.agg(F.percentile_approx("__score", probs, 10000).alias("c")).first()["c"] or []
-    group = F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]), lambda x: x < F.col("__score"))) if cuts else F.lit(0)
-    means = _means(scored.withColumn("segment", group))
-    centres = [means[i] for i in sorted(means)]
-    while len(centres) < k:
-        centres.append(list(centres[-1]))
-    return centres
-
-
-def _means(assigned: DataFrame) -> dict[int, list[float]]:
-    rows = assigned.groupBy("segment").agg(*[F.avg(f).alias(f) for f in SEGMENT_FEATURES]).collect()
-    return {r["segment"]: [r[f] for f in SEGMENT_FEATURES] for r in rows}
-
-
-def kmeans_segments(rfm: DataFrame, k: int = 4, max_iter: int = 200) -> DataFrame:
-    """Customer segments at a fixed point of Lloyd's algorithm.
-
-    The starting centres are the feature means of ``k`` groups cut at
-    quantiles of the summed standardised features, a deterministic spread
-    along the main direction of the data.  Lloyd steps then run until the
-    centres stop moving, so every customer sits in the segment of its
-    nearest centre and every centre is the mean of its members.  An empty
-    segment is restarted at the member farthest from its centre.  Each step
-    is one grouped aggregate; only the k centres reach the driver.
+def kmeans_segments(rfm: DataFrame, k: int = 4, seed: int = 1) -> DataFrame:
+    """Customer segments by k-means on :func:`segment_features`, with the distance to the segment's centre.
+
+    Training runs until no centre moves, so every customer sits in the segment of its
+    nearest centre and every centre is the mean of its members.
     """
-    features = segment_features(rfm).persist(StorageLevel.MEMORY_AND_DISK)
+    vector = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="features")
+    features = vector.transform(segment_features(rfm)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres = _initial_centres(features, k)
-        for _ in range(max_iter):
-            assigned = _assign(features, centres)
-            means = _means(assigned)
-            new = []
-            for i in range(k):
-                if i in means:
-                    new.append(means[i])
-                else:
-                    far = assigned.orderBy(F.col("__sq").desc(), "customer_id").first()
-                    new.append([far[f] for f in SEGMENT_FEATURES])
-            moved = max(abs(a - b) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
-            centres = new
-            if moved <= 1e-12 and len(means) == k:
-                break
-        else:
-            raise RuntimeError(f"customer segments still moved after {max_iter} passes")
-        return _assign(segment_features(rfm), centres).select(
-            "customer_id", "segment", F.sqrt("__sq").alias("distance")
-        )
+        model = KMeans(k=k, seed=seed, tol=0.0, maxIter=MOST_PASSES, predictionCol="segment").fit(features)
+        if model.summary.numIter >= MOST_PASSES:
+            raise RuntimeError(f"customer segments still moved after {MOST_PASSES} passes")
     finally:
         features.unpersist()
+    centres = F.array(*[F.array(*[F.lit(float(v)) for v in centre]) for centre in model.clusterCenters()])
+    centre = F.get(centres, F.col("segment"))
+    squares = [F.pow(F.col(f) - centre[i], F.lit(2.0)) for i, f in enumerate(SEGMENT_FEATURES)]
+    placed = model.transform(vector.transform(segment_features(rfm)))
+    return placed.select("customer_id", "segment", F.sqrt(sum(squares[1:], squares[0])).alias("distance"))
 
 
 CHURN_FEATURES = [
@@ -155,76 +108,23 @@ def churn_labels(clean: DataFrame, cutoff, horizon_days: int) -> DataFrame:
     )
 
 
-class LogisticModel:
-    """Logistic regression on standardised features, fitted by Newton steps.
+def fit_churn(clean: DataFrame, train_cutoff, horizon_days: int = 30) -> LogisticRegressionModel:
+    """Logistic model of 'no purchase within the horizon', trained at ``train_cutoff``."""
+    train = churn_labels(clean, train_cutoff, horizon_days)
+    vector = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features")
+    return LogisticRegression(regParam=1e-6).fit(vector.transform(train))
 
-    Each step is one aggregate over the training rows that returns the
-    gradient and Hessian (a few numbers per feature), so training scales
-    with the rows while only the coefficients live on the driver.
-    """
 
-    def __init__(self, features: list[str], l2: float = 1e-3, max_iter: int = 25):
-        self.features = features
-        self.l2 = l2
-        self.max_iter = max_iter
-        self.means: list[float] = []
-        self.scales: list[float] = []
-        self.coef: list[float] = []
-
-    def _x(self) -> list:
-        xs = [F.lit(1.0)]
-        for f, m, s in zip(self.features, self.means, self.scales):
-            xs.append((F.col(f).cast("double") - F.lit(m)) / F.lit(s))
-        return xs
-
-    def _margin(self):
-        return sum(F.lit(b) * x for b, x in zip(self.coef, self._x()))
-
-    def fit(self, rows: DataFrame, label: str = "label") -> "LogisticModel":
-        import numpy as np
-
-        stats = rows.agg(
-            *[F.avg(f).alias(f"m{i}") for i, f in enumerate(self.features)],
-            *[F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(self.features)],
-        ).first()
-        self.means = [float(stats[f"m{i}"] or 0.0) for i in range(len(self.features))]
-        self.scales = [float(stats[f"s{i}"] or 0.0) or 1.0 for i in range(len(self.features))]
-        d = len(self.features) + 1
-        self.coef = [0.0] * d
-        xs = self._x()
-        for _ in range(self.max_iter):
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-self._margin()))
-            w = p * (F.lit(1.0) - p)
-            r = F.col(label).cast("double") - p
-            aggs = [F.sum(xs[i] * r).alias(f"g{i}") for i in range(d)]
-            aggs += [F.sum(xs[i] * xs[j] * w).alias(f"h{i}_{j}") for i in range(d) for j in range(i, d)]
-            row = rows.agg(*aggs).first()
-            grad = np.array([row[f"g{i}"] or 0.0 for i in range(d)]) - self.l2 * np.array(self.coef)
-            hess = np.zeros((d, d))
-            for i in range(d):
-                for j in range(i, d):
-                    hess[i, j] = hess[j, i] = row[f"h{i}_{j}"] or 0.0
-            hess += self.l2 * np.eye(d)
-            step = np.linalg.solve(hess, grad)
-            self.coef = list(np.array(self.coef) + step)
-            if float(np.max(np.abs(step))) < 1e-8:
-                break
-        else:
-            raise RuntimeError(f"the model had not converged after {self.max_iter} passes")
-        return self
-
-    def probability(self):
-        """Column: the modelled probability of label 1."""
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-self._margin()))
-
-
-def fit_churn(clean: DataFrame, train_cutoff, horizon_days: int = 30) -> LogisticModel:
-    """Logistic model of 'no purchase within the horizon', trained at ``train_cutoff``."""
-    train = churn_labels(clean, train_cutoff, horizon_days).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return LogisticModel(CHURN_FEATURES).fit(train)
-    finally:
-        train.unpersist()
+def with_churn_probability(model: LogisticRegressionModel, customers: DataFrame) -> DataFrame:
+    """``customers`` with the modelled probability of buying nothing within the horizon.
+
+    Computed from the coefficients: the model's own ``transform`` sends its training summary,
+    and with it the session, to the tasks, which fails once the session has observed a write.
+    """
+    margin = F.lit(float(model.intercept))
+    for name, weight in zip(CHURN_FEATURES, model.coefficients.toArray(), strict=True):
+        margin = margin + F.lit(float(weight)) * F.col(name)
+    return customers.withColumn("churn_probability", 1 / (1 + F.exp(-margin)))
 
 
 def churn_scores(clean: DataFrame, as_of, horizon_days: int = 30) -> DataFrame:
@@ -236,46 +136,27 @@ def churn_scores(clean: DataFrame, as_of, horizon_days: int = 30) -> DataFrame:
     """
     as_of_date = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     model = fit_churn(clean, as_of_date - dt.timedelta(days=horizon_days), horizon_days)
-    return customer_features(clean, as_of_date).select(
+    return with_churn_probability(model, customer_features(clean, as_of_date)).select(
         "customer_id",
         F.col("recency_days").cast("int").alias("recency_days"),
         F.col("frequency").cast("bigint").alias("frequency"),
         "monetary",
-        model.probability().alias("churn_probability"),
+        "churn_probability",
     )
 
 
-def auc(df: DataFrame, label: str, score) -> float:
-    """Area under the ROC curve from ranks: (sum of positive ranks - P(P+1)/2) / (P N).
-
-    Tied scores share their average rank.  Ranks come from
-    :mod:`.ranking`, so no step sorts the whole table in one task.
-    """
-    from .ranking import rank_values
-
-    scored = df.select(F.col(label).cast("double").alias("__y"), score.cast("double").alias("__s"))
-    groups = scored.groupBy("__s").agg(F.count(F.lit(1)).alias("__n"), F.sum("__y").alias("__pos"))
-    ranks = rank_values(scored, "__s")
-    row = (
-        groups.join(ranks, "__s")
-        .agg(
-            F.sum(F.col("__pos") * (F.col("rank") + (F.col("__n") - 1) / 2)).alias("rank_sum"),
-            F.sum("__pos").alias("p"),
-            F.sum("__n").alias("n"),
-        )
-        .first()
-    )
-    p, n = float(row["p"] or 0), float(row["n"] or 0)
-    if p == 0 or p == n:
-        return float("nan")
-    return (float(row["rank_sum"]) - p * (p + 1) / 2) / (p * (n - p))
+def auc(df: DataFrame, label: str, score: str) -> float:
+    """Area under the ROC curve of the numbers in column ``score``."""
+    rows = df.select(F.col(label).cast("double").alias("label"), F.col(score).cast("double").alias("score"))
+    # With 0 bins every distinct score is a point of the curve.
+    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(rows)
 
 
 def churn_auc(clean: DataFrame, train_cutoff, test_cutoff, horizon_days: int = 30) -> float:
     """Held-out area under the ROC curve: train at one cutoff, evaluate at a later one."""
     model = fit_churn(clean, train_cutoff, horizon_days)
     test = churn_labels(clean, test_cutoff, horizon_days)
-    return auc(test, "label", model.probability())
+    return auc(with_churn_probability(model, test), "label", "churn_probability")
 
 
 def store_daily_series(clean: DataFrame, end=None) -> DataFrame:
