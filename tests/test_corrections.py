@@ -24,6 +24,7 @@ CASES = {
     "quarantine_replay": (corrections.quarantine_replay, corrections_sql.QUARANTINE_REPLAY_SQL),
     "basket_size_report": (receipts.basket_size_report, receipts_sql.BASKET_SIZE_REPORT_SQL),
     "bought_together": (receipts.bought_together, receipts_sql.BOUGHT_TOGETHER_SQL),
+    "product_recommendations": (receipts.product_recommendations, receipts_sql.PRODUCT_RECOMMENDATIONS_SQL),
 }
 
 
