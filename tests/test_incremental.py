@@ -87,3 +87,7 @@ def test_a_correction_moves_a_line_and_empties_a_date(spark):
     assert normalised(daily.collect()) == normalised(as_report(daily_store_sales(full)).collect())
     assert dt.date(2025, 1, 9) not in {r.transaction_date for r in daily.collect()}
     assert "C9" not in {r.customer_id for r in customers.collect()}
+    # The last day landed one line, so its commit wrote one row of each log, not the tables.
+    ledger = incremental.SalesLedger(spark, root, products, stores)
+    assert [r.transaction_id for r in ledger.winners.changed(spark, 5).collect()] == ["T10"]
+    assert outs[0].rows.changed(spark, 5).count() == 0

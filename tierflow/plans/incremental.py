@@ -2,14 +2,16 @@
 
 A *batch* is the set of landed sale lines of one UTC landing day.  A
 :class:`SalesLedger` keeps, for every transaction id, the winning version so
-far (first in the deduplication order) with its rejection tag, as numbered
-snapshots.  Merging a batch is "keep the first version in a total order",
-which is associative and idempotent: applying batches one by one, several
-at a time, or replaying one gives the same state.  Consecutive pending
-batches may therefore share one commit (``batches_per_commit``).
-
-Each commit writes, in this order, the new ledger snapshot, the outputs that
-depend on it, and finally a progress row naming the last batch applied.  A
+far (first in the deduplication order) with its rejection tag.  Merging a
+batch is "keep the first version in a total order", which is associative and
+idempotent: applying batches one by one, several at a time, or replaying one
+gives the same state.  Consecutive pending batches may therefore share one
+commit (``batches_per_commit``), which catches up with a long backlog sooner.
+
+The ledger, the clean table and the customer summary are keyed logs
+(:mod:`tierflow.sources.keyed`): a commit writes the rows that it changes, not the
+tables.  Each commit writes, in this order, the ledger's changes, the outputs that
+depend on them, and finally a progress row naming the last batch applied.  A
 run that stops before the progress row is redone from the previous commit,
 and every write of a commit overwrites its own location, so a replay never
 double counts.  The aggregates are maintained for only what changed:
@@ -21,18 +23,20 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.times import utc_date
+from ..functions.times import parse_sale_time, utc_date
 from ..operators import sales as ops
 from ..operators.cleaning import OUTCOME, derive_columns, null_id_rejects, tag_survivors
-from ..operators.dedup import latest_products
+from ..operators.dedup import keep_latest, latest_products, sale_version_order
 from ..operators.lookup import backfill_price
 from ..schemas import GUEST, LANDED_FIELDS
 from ..session import configure
 from ..sources import fs, writers
+from ..sources.keyed import KeyedLog
+from .layers import SILVER_EXACT_SCHEMA
 
 PROGRESS_SCHEMA = "commit int, last_batch date, batches int"
 
@@ -60,20 +64,17 @@ class Changes:
 
     before: DataFrame
     after: DataFrame
-    state: DataFrame
 
 
 class SalesLedger:
-    """Winning version of every sale line id, kept as numbered snapshots under ``root``."""
+    """Winning version of every sale line id, kept under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame, store_list: DataFrame):
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog = catalog
         self.store_list = store_list
-
-    def _snapshot_path(self, commit: int) -> str:
-        return f"{self.root}/ledger/commit={commit:08d}"
+        self.winners = KeyedLog(f"{self.root}/ledger", TAGGED_SCHEMA, "transaction_id")
 
     def _progress_path(self) -> str:
         return f"{self.root}/_progress"
@@ -85,53 +86,46 @@ class SalesLedger:
         rows = writers.read_table(self.spark, self._progress_path(), schema=PROGRESS_SCHEMA).distinct().collect()
         return sorted((r["commit"], r["last_batch"], r["batches"]) for r in rows)
 
-    def last_commit(self, before: int | None = None) -> tuple[int, dt.date | None]:
-        done = [p for p in self.progress() if before is None or p[0] < before]
+    def last_commit(self) -> tuple[int, dt.date | None]:
+        done = self.progress()
         return (done[-1][0], done[-1][1]) if done else (0, None)
 
-    def state(self, commit: int) -> DataFrame:
-        """Tagged winners as of ``commit`` (empty before the first)."""
-        if commit == 0:
-            return self.spark.createDataFrame([], TAGGED_SCHEMA)
-        return writers.read_table(self.spark, self._snapshot_path(commit), schema=TAGGED_SCHEMA)
-
     def clean(self, tagged: DataFrame) -> DataFrame:
         """Exact clean rows of tagged winners: price backfill and derived columns."""
         valid = tagged.filter(F.col(OUTCOME).isNull()).select(*LANDED_FIELDS)
         return derive_columns(backfill_price(valid, latest_products(self.catalog)))
 
+    def clean_where(self, commit: int, value: Column, wanted: DataFrame) -> DataFrame:
+        """Clean rows as of ``commit`` whose ``value`` is in the single column of ``wanted``, NULL included.
+
+        Ids that ever had such a value are found by a scan of the ledger, and only their
+        winners are looked up, so a commit never shuffles the whole ledger.
+        """
+        (name,) = wanted.columns
+        keys = wanted.withColumnRenamed(name, "__wanted")
+        versions = self.winners.versions(self.spark, commit).select("transaction_id", value.alias("__value"))
+        ids = versions.join(keys, F.col("__value").eqNullSafe(F.col("__wanted")), "left_semi").select("transaction_id")
+        rows = self.clean(self.winners.read(self.spark, commit, ids))
+        return rows.join(keys, F.col(name).eqNullSafe(F.col("__wanted")), "left_semi")
+
     def apply(self, batch: DataFrame, commit: int) -> Changes:
-        """Merge ``batch`` into the state of the last commit before ``commit``; write snapshot ``commit``.
-
-        Only ids present in the batch can change, so the deduplication
-        window runs over their stored and new versions alone; every other
-        stored winner passes through an anti-join on the batch's ids (a
-        broadcast when the batch is small), so the state is never shuffled.
-        The batch's ids and their previous winners are batch-sized and are
-        checkpointed once, as every later step of the commit reads them.
+        """Merge ``batch`` into the state of the commit before ``commit``; write the winners that it changes.
+
+        The batch's own winners are written first: Spark then knows their size, and sends
+        their ids to the tasks that scan the ledger where they are few.  The deduplication
+        window runs over the stored and new versions of these ids alone.
         """
-        previous, _ = self.last_commit(before=commit)
-        old = self.state(previous)
         keyed = batch.filter(F.col("transaction_id").isNotNull()).select(*LANDED_FIELDS)
-        ids = keyed.select("transaction_id").distinct().checkpoint(eager=True)
-        before = old.join(ids, "transaction_id", "left_semi").checkpoint(eager=True)
-        winners = tag_survivors(before.select(*LANDED_FIELDS).unionByName(keyed), self.store_list)
-        untouched = old.join(ids, "transaction_id", "left_anti")
-        writers.overwrite(untouched.unionByName(winners), self._snapshot_path(commit))
-        new = self.state(commit)
-        after = new.join(ids, "transaction_id", "left_semi")
-        cols = LANDED_FIELDS + [OUTCOME]
-        diff = (
-            before.select("transaction_id", F.struct(*cols).alias("__old"))
-            .join(after.select("transaction_id", F.struct(*cols).alias("__new")), "transaction_id", "full")
-            .filter(~F.col("__old").eqNullSafe(F.col("__new")))
-            .select("transaction_id")
-        )
-        return Changes(
-            before=before.join(diff, "transaction_id", "left_semi"),
-            after=after.join(diff, "transaction_id", "left_semi"),
-            state=new,
-        )
+        path = f"{self.root}/incoming/commit={commit:08d}"
+        writers.overwrite(keep_latest(keyed, ["transaction_id"], sale_version_order()), path)
+        incoming = writers.read_table(self.spark, path, schema=keyed.schema)
+        before = self.winners.read(self.spark, commit - 1, incoming.select("transaction_id")).checkpoint()
+        merged = tag_survivors(before.select(*LANDED_FIELDS).unionByName(incoming), self.store_list)
+        stored = before.select("transaction_id", F.struct(*TAGGED_SCHEMA.names).alias("__stored"))
+        compared = merged.join(stored, "transaction_id", "left")
+        self.winners.write(compared.filter(~F.struct(*TAGGED_SCHEMA.names).eqNullSafe(F.col("__stored"))), commit)
+        after = self.winners.changed(self.spark, commit)
+        return Changes(before=before.join(after.select("transaction_id"), "transaction_id", "left_semi"), after=after)
 
     def record(self, commit: int, last_batch, batches: int) -> None:
         row = self.spark.createDataFrame([(commit, last_batch, batches)], PROGRESS_SCHEMA)
@@ -167,60 +161,43 @@ class CleanTable(Maintained):
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-
-    def path(self, commit: int) -> str:
-        return f"{self.root}/clean/commit={commit:08d}"
+        self.rows = KeyedLog(f"{self.root}/clean", SILVER_EXACT_SCHEMA, "transaction_id")
 
     def update(self, ledger, changes, batch, commit):
-        previous, _ = ledger.last_commit(before=commit)
-        current = self.read(ledger.spark, previous) if previous else None
-        fresh = ledger.clean(changes.after)
-        if current is None:
-            merged = fresh
-        else:
-            merged = current.join(changes.before.select("transaction_id"), "transaction_id", "left_anti").unionByName(
-                fresh
-            )
-        writers.overwrite(merged, self.path(commit))
-        rejected = changes.after.filter(F.col(OUTCOME).isNotNull()).unionByName(null_id_rejects(batch))
-        writers.overwrite(rejected, f"{self.root}/quarantine/commit={commit:08d}")
+        rejected = changes.after.filter(F.col(OUTCOME).isNotNull())
+        was_clean = changes.before.filter(F.col(OUTCOME).isNull())
+        left = was_clean.join(rejected.select("transaction_id"), "transaction_id", "left_semi")
+        self.rows.write(ledger.clean(changes.after), commit, removed=left)
+        writers.overwrite(rejected.unionByName(null_id_rejects(batch)), f"{self.root}/quarantine/commit={commit:08d}")
 
     def read(self, spark: SparkSession, commit: int) -> DataFrame:
-        from .layers import SILVER_EXACT_SCHEMA
-
-        return writers.read_table(spark, self.path(commit), schema=SILVER_EXACT_SCHEMA)
+        return self.rows.read(spark, commit)
 
 
 class CustomerSummaryTable(Maintained):
     """Customer summary upserted for the customers whose clean lines changed."""
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+    SCHEMA = T.StructType(
+        [
+            T.StructField("customer_id", T.StringType()),
+            T.StructField("lifetime_orders", T.LongType()),
+            T.StructField("lifetime_value", T.DecimalType(28, 2)),
+            T.StructField("last_purchase_date", T.DateType()),
+            T.StructField("first_purchase_date", T.DateType()),
+        ]
+    )
 
-    def path(self, commit: int) -> str:
-        return f"{self.root}/customer_summary/commit={commit:08d}"
+    def __init__(self, root: str):
+        self.rows = KeyedLog(f"{root.rstrip('/')}/customer_summary", self.SCHEMA, "customer_id")
 
     def update(self, ledger, changes, batch, commit):
-        touched = (
-            ledger.clean(changes.before)
-            .unionByName(ledger.clean(changes.after))
-            .select("customer_id")
-            .filter(F.col("customer_id") != F.lit(GUEST))
-            .distinct()
-        )
-        fresh = ops.customer_summary(ledger.clean(changes.state).join(touched, "customer_id", "left_semi"))
-        previous, _ = ledger.last_commit(before=commit)
-        if previous:
-            kept = self.read(ledger.spark, previous).join(touched, "customer_id", "left_anti")
-            fresh = kept.unionByName(fresh)
-        writers.overwrite(fresh, self.path(commit))
+        lines = changes.before.unionByName(changes.after).filter(F.col(OUTCOME).isNull())
+        touched = lines.select("customer_id").filter(F.col("customer_id") != F.lit(GUEST)).distinct().checkpoint()
+        fresh = ops.customer_summary(ledger.clean_where(commit, F.col("customer_id"), touched)).checkpoint()
+        self.rows.write(fresh, commit, removed=touched.join(fresh, "customer_id", "left_anti"))
 
     def read(self, spark: SparkSession, commit: int) -> DataFrame:
-        schema = (
-            "customer_id string, lifetime_orders bigint, lifetime_value decimal(28,2), "
-            "last_purchase_date date, first_purchase_date date"
-        )
-        return writers.read_table(spark, self.path(commit), schema=schema)
+        return self.rows.read(spark, commit)
 
 
 DSS_SCHEMA = (
@@ -251,18 +228,13 @@ class DailyStoreSalesTable(Maintained):
 
     def update(self, ledger, changes, batch, commit):
         spark = ledger.spark
-        touched = (
-            ledger.clean(changes.before)
-            .unionByName(ledger.clean(changes.after))
-            .select("transaction_date")
-            .distinct()
-        )
+        sold_on = utc_date(parse_sale_time("transaction_ts"))
+        lines = changes.before.unionByName(changes.after).filter(F.col(OUTCOME).isNull())
+        touched = lines.select(sold_on.alias("transaction_date")).distinct().checkpoint()
         dates = [r[0] for r in touched.collect()]
         if not dates:
             return
-        keys = touched.withColumnRenamed("transaction_date", "__touched")
-        state_rows = ledger.clean(changes.state)
-        rows = state_rows.join(keys, state_rows["transaction_date"].eqNullSafe(keys["__touched"]), "left_semi")
+        rows = ledger.clean_where(commit, sold_on, touched)
         fresh = ops.daily_store_sales(rows).select(*DSS_COLUMNS)
         fresh = fresh.checkpoint(eager=True)
         (
