@@ -41,3 +41,14 @@ def test_upserts_and_removals_equal_a_dict(spark, tmp_path, monkeypatch):
     # A commit done again after a stop replaces its own parts.
     write(9, new, gone)
     assert dict(log.read(spark, 9).collect()) == states[9]
+
+
+def test_only_keys_with_older_rows_are_compared(spark, tmp_path):
+    log = keyed.KeyedLog(str(tmp_path), SCHEMA, "key")
+    none = spark.createDataFrame([], SCHEMA)
+    log.write(spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], SCHEMA), 1, older=none)
+    log.write(spark.createDataFrame([("b", 2), ("d", 2)], SCHEMA), 2, older=log.read(spark, 1).filter("key = 'b'"))
+    log.write(none, 3, removed=spark.createDataFrame([("c", None)], SCHEMA), older=none)
+    assert {tuple(r) for r in log.read(spark, 3).collect()} == {("a", 1), ("b", 2), ("d", 2)}
+    stored = spark.read.parquet(*[log._part(1, c) for c in (1, 2, 3)])
+    assert {r.key for r in stored.filter(keyed.REPLACES).collect()} == {"b", "c"}

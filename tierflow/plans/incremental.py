@@ -29,9 +29,10 @@ from pyspark.sql import types as T
 
 from ..functions.times import parse_sale_time, utc_date
 from ..operators import sales as ops
-from ..operators.cleaning import OUTCOME, derive_columns, null_id_rejects, tag_survivors
+from ..operators.cleaning import OUTCOME, derive_columns, null_id_rejects, tag_winners
 from ..operators.dedup import keep_latest, latest_products, sale_version_order
 from ..operators.lookup import backfill_price
+from ..operators.membership import probable_rows_of
 from ..schemas import GUEST, LANDED_FIELDS
 from ..session import configure
 from ..sources import fs, writers
@@ -91,39 +92,38 @@ class SalesLedger:
         return (done[-1][0], done[-1][1]) if done else (0, None)
 
     def clean(self, tagged: DataFrame) -> DataFrame:
-        """Exact clean rows of tagged winners: price backfill and derived columns."""
+        """Exact clean rows of tagged winners: price backfill and derived columns.
+
+        Only lines without a price meet the catalog, so a large one doesn't move the others.
+        """
         valid = tagged.filter(F.col(OUTCOME).isNull()).select(*LANDED_FIELDS)
-        return derive_columns(backfill_price(valid, latest_products(self.catalog)))
+        priced, unpriced = valid.filter(F.col("unit_price").isNotNull()), valid.filter(F.col("unit_price").isNull())
+        return derive_columns(priced.unionByName(backfill_price(unpriced, latest_products(self.catalog))))
 
     def clean_where(self, commit: int, value: Column, wanted: DataFrame) -> DataFrame:
         """Clean rows as of ``commit`` whose ``value`` is in the single column of ``wanted``, NULL included.
 
-        Ids that ever had such a value are found by a scan of the ledger, and only their
-        winners are looked up, so a commit never shuffles the whole ledger.
+        ``wanted`` has each value once.  Most rows of other values are left out where they are read.
         """
-        (name,) = wanted.columns
-        keys = wanted.withColumnRenamed(name, "__wanted")
-        versions = self.winners.versions(self.spark, commit).select("transaction_id", value.alias("__value"))
-        ids = versions.join(keys, F.col("__value").eqNullSafe(F.col("__wanted")), "left_semi").select("transaction_id")
-        rows = self.clean(self.winners.read(self.spark, commit, ids))
-        return rows.join(keys, F.col(name).eqNullSafe(F.col("__wanted")), "left_semi")
+        keys = wanted.toDF("__wanted")
+        valid = self.winners.read(self.spark, commit).filter(F.col(OUTCOME).isNull()).withColumn("__value", value)
+        near = probable_rows_of(valid, keys.toDF("__value"), "__value")
+        return self.clean(near.join(keys, F.col("__value").eqNullSafe(F.col("__wanted"))).select(*TAGGED_SCHEMA.names))
 
     def apply(self, batch: DataFrame, commit: int) -> Changes:
         """Merge ``batch`` into the state of the commit before ``commit``; write the winners that it changes.
 
-        The batch's own winners are written first: Spark then knows their size, and sends
-        their ids to the tasks that scan the ledger where they are few.  The deduplication
-        window runs over the stored and new versions of these ids alone.
+        The deduplication window runs once, over the batch and the stored versions of its ids.
+        Stored versions win ties, and are written again only if they are judged otherwise now.
         """
         keyed = batch.filter(F.col("transaction_id").isNotNull()).select(*LANDED_FIELDS)
-        path = f"{self.root}/incoming/commit={commit:08d}"
-        writers.overwrite(keep_latest(keyed, ["transaction_id"], sale_version_order()), path)
-        incoming = writers.read_table(self.spark, path, schema=keyed.schema)
-        before = self.winners.read(self.spark, commit - 1, incoming.select("transaction_id")).checkpoint()
-        merged = tag_survivors(before.select(*LANDED_FIELDS).unionByName(incoming), self.store_list)
-        stored = before.select("transaction_id", F.struct(*TAGGED_SCHEMA.names).alias("__stored"))
-        compared = merged.join(stored, "transaction_id", "left")
-        self.winners.write(compared.filter(~F.struct(*TAGGED_SCHEMA.names).eqNullSafe(F.col("__stored"))), commit)
+        before = self.winners.read(self.spark, commit - 1, keyed.select("transaction_id")).checkpoint()
+        stored = before.select(*LANDED_FIELDS, F.struct(OUTCOME).alias("__stored"))
+        versions = stored.unionByName(keyed, allowMissingColumns=True)
+        order = [*sale_version_order(), F.col("__stored").isNull()]
+        merged = tag_winners(keep_latest(versions, ["transaction_id"], order), self.store_list)
+        changed = merged.filter(F.col("__stored").isNull() | ~F.col(OUTCOME).eqNullSafe(F.col(f"__stored.{OUTCOME}")))
+        self.winners.write(changed, commit, older=before)
         after = self.winners.changed(self.spark, commit)
         return Changes(before=before.join(after.select("transaction_id"), "transaction_id", "left_semi"), after=after)
 
@@ -167,7 +167,7 @@ class CleanTable(Maintained):
         rejected = changes.after.filter(F.col(OUTCOME).isNotNull())
         was_clean = changes.before.filter(F.col(OUTCOME).isNull())
         left = was_clean.join(rejected.select("transaction_id"), "transaction_id", "left_semi")
-        self.rows.write(ledger.clean(changes.after), commit, removed=left)
+        self.rows.write(ledger.clean(changes.after), commit, removed=left, older=changes.before)
         writers.overwrite(rejected.unionByName(null_id_rejects(batch)), f"{self.root}/quarantine/commit={commit:08d}")
 
     def read(self, spark: SparkSession, commit: int) -> DataFrame:

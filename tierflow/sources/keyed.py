@@ -6,6 +6,9 @@ the table is large.  A :class:`KeyedLog` writes one part per commit instead.  Ev
 so on.  A row is thus rewritten once per level, and a table of a thousand commits
 is read from at most 28 parts.  Which parts count follows from the commit's number
 alone, so there is no list of parts to keep, and a commit done again replaces its own files.
+
+Rows that may replace an older one are marked when they are written.  Readers compare only the
+versions of such keys; all other rows are read where they lie, without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.dedup import keep_latest
+from ..operators.membership import marked_rows, rows_of
 from . import writers
 
 #: Parts of one size that are joined into the next.
 FAN = 8
 
-COMMIT, REMOVED = "__commit", "__removed"
+COMMIT, REMOVED, REPLACES = "__commit", "__removed", "__replaces"
 
 
 def spans(commit: int) -> list[tuple[int, int]]:
@@ -44,16 +48,23 @@ class KeyedLog:
         self.path = path.rstrip("/")
         self.key = key
         self.columns = schema.names
-        self.stored = T.StructType([*schema.fields, T.StructField(COMMIT, T.IntegerType()), T.StructField(REMOVED, T.BooleanType())])
+        marks = [T.StructField(REMOVED, T.BooleanType()), T.StructField(REPLACES, T.BooleanType())]
+        self.stored = T.StructType([*schema.fields, T.StructField(COMMIT, T.IntegerType()), *marks])
 
     def _part(self, size: int, last: int) -> str:
         return f"{self.path}/commits={size:08d}/last={last:08d}"
 
-    def write(self, rows: DataFrame, commit: int, removed: DataFrame | None = None) -> None:
-        """Set ``rows`` as commit ``commit``, and remove the keys of ``removed``; both have each key once at most."""
-        part = rows.select(*self.columns).withColumn(REMOVED, F.lit(False))
+    def write(self, rows: DataFrame, commit: int, removed: DataFrame | None = None, older: DataFrame | None = None) -> None:
+        """Set ``rows`` as commit ``commit``, and remove the keys of ``removed``; both have each key once at most.
+
+        ``older`` has all keys of ``rows`` that an earlier commit set, and maybe others.  Without
+        it, every row counts as one that may replace another.
+        """
+        part = rows.select(*self.columns)
+        part = part.withColumn(REPLACES, F.lit(True)) if older is None else marked_rows(part, older, self.key, REPLACES)
+        part = part.withColumn(REMOVED, F.lit(False))
         if removed is not None:
-            gone = removed.select(self.key).withColumn(REMOVED, F.lit(True))
+            gone = removed.select(self.key).withColumn(REMOVED, F.lit(True)).withColumn(REPLACES, F.lit(True))
             part = part.unionByName(gone, allowMissingColumns=True)
         writers.overwrite(part.withColumn(COMMIT, F.lit(commit)).select(*self.stored.names), self._part(1, commit))
         size = FAN
@@ -71,24 +82,20 @@ class KeyedLog:
             return spark.createDataFrame([], self.stored)
         return spark.read.schema(self.stored).parquet(*[self._part(*p) for p in parts])
 
-    def _newest(self, stored: DataFrame) -> DataFrame:
+    def _latest(self, stored: DataFrame) -> DataFrame:
         return keep_latest(stored, [self.key], [F.col(COMMIT).desc()])
 
+    def _newest(self, stored: DataFrame) -> DataFrame:
+        marked = marked_rows(stored, stored.filter(REPLACES).select(self.key), self.key, "__several")
+        once, several = marked.filter("NOT __several"), marked.filter("__several")
+        return once.unionByName(self._latest(several)).select(*stored.columns)
+
     def changed(self, spark: SparkSession, commit: int) -> DataFrame:
         """The rows that commit ``commit`` set, without removed keys."""
         return self._stored(spark, [(1, commit)]).filter(~F.col(REMOVED)).select(*self.columns)
 
-    def versions(self, spark: SparkSession, commit: int) -> DataFrame:
-        """Rows as of ``commit`` together with older ones that still lie in the parts."""
-        return self._stored(spark, spans(commit)).filter(~F.col(REMOVED)).select(*self.columns)
-
     def read(self, spark: SparkSession, commit: int, keys: DataFrame | None = None) -> DataFrame:
-        """The table as of ``commit``; with ``keys``, only their rows.
-
-        Keys are looked up before the newest rows are picked, so where there are few of them
-        the table is scanned but not shuffled.
-        """
+        """The table as of ``commit``; with ``keys``, only their rows, looked up before the newest are picked."""
         stored = self._stored(spark, spans(commit))
-        if keys is not None:
-            stored = stored.join(keys, self.key, "left_semi")
-        return self._newest(stored).filter(~F.col(REMOVED)).select(*self.columns)
+        newest = self._newest(stored) if keys is None else self._latest(rows_of(stored, keys, self.key))
+        return newest.filter(~F.col(REMOVED)).select(*self.columns)
