@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import LANDED_FIELDS, REASON_INVALID, REASON_UNKNOWN_STORE, SERVING_TABLES
+from ..session import checkpoint_dir
 from .cleaning import OUTCOME
+from .membership import rows_of
 
 RECONCILE_COLUMNS = [
     "raw_rows",
@@ -53,14 +55,18 @@ def reconcile_counts(sales: DataFrame, tagged: DataFrame) -> DataFrame:
 def duplicate_report(sales: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Keys that landed more than once: copies, distinct versions, first and last landing.
 
-    Rows are first grouped by (key, landing time), which splits even a very
-    hot key; the distinct version count compares all columns with NULL equal
-    to NULL.  ``tied_latest`` flags keys whose latest landing time holds two
-    or more different versions.
+    Keys are counted first, so that whole rows are compared only where a key came
+    again; most keys land once.  These rows are grouped by (key, landing time),
+    which splits even a very hot key; the distinct version count compares all
+    columns with NULL equal to NULL.  ``tied_latest`` flags keys whose latest landing
+    time holds two or more different versions.
     """
+    checkpoint_dir(sales.sparkSession)
     row = F.struct(*[F.col(c) for c in LANDED_FIELDS])
+    keyed = sales.filter(F.col(key).isNotNull())
+    again = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(key).checkpoint()
     per_time = (
-        sales.filter(F.col(key).isNotNull())
+        rows_of(keyed, again, key)
         .groupBy(key, "ingestion_ts")
         .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct(row).alias("versions"))
     )
