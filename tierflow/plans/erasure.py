@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sales
+from ..operators.cleaning import cleaned_from_tagged, tag_survivors
 from ..schemas import GUEST
 from ..sources import tables, writers
 from .inputs import load_feeds
@@ -70,7 +71,9 @@ def erase_customers(spark: SparkSession, root: str, requests: DataFrame, out: st
     """
     feeds = load_feeds(spark, root)
     requested = requested_ids(requests).persist(StorageLevel.MEMORY_AND_DISK)
-    cleaned = feeds.cleaned()
+    # Clean and rejected lines both come from the deduplicated ones.
+    tagged = tag_survivors(feeds.sales, feeds.store_list).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = cleaned_from_tagged(feeds.sales, tagged, feeds.catalog)
     clean = marked(cleaned.clean, requested).persist(StorageLevel.MEMORY_AND_DISK)
     summary = marked(sales.customer_summary(clean), requested)
     marked_tables = {
@@ -92,6 +95,7 @@ def erase_customers(spark: SparkSession, root: str, requests: DataFrame, out: st
         check_erased(spark, out, marked_tables, requested)
     finally:
         clean.unpersist()
+        tagged.unpersist()
         requested.unpersist()
     return spark.createDataFrame(report, REPORT)
 
