@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tierflow.operators import models
 from tierflow.operators.reports import customer_rfm
 from tierflow.operators.sales import customer_summary
+from tierflow.plans import reports
 from tierflow.plans.inputs import load_feeds
 from tierflow.sources import writers
 
@@ -83,3 +84,11 @@ def test_forecast_is_no_worse_than_a_flat_mean(spark):
         F.avg(F.abs(F.col("flat") - F.col("revenue"))).alias("flat"),
     ).first()
     assert err["model"] <= err["flat"] * 1.05
+
+
+def test_churn_reads_the_landed_lines_once(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(models, "churn_scores", lambda purchases, *args, **kwargs: seen.append(purchases) or purchases)
+    reports.customer_churn_model(spark, sf001, dt.date(2026, 1, 1))
+    files = seen[0].inputFiles()
+    assert files and not [f for f in files if sf001 in f]

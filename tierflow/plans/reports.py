@@ -9,6 +9,8 @@ from ..operators import approx, models
 from ..operators import reports as ops
 from ..operators import sales
 from ..operators.cleaning import as_report
+from ..session import scratch_path
+from ..sources import writers
 from .inputs import load_feeds
 
 
@@ -156,9 +158,16 @@ def customer_segments_kmeans(spark: SparkSession, root: str, as_of=None) -> Data
 
 
 def customer_churn_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Each known customer's probability of buying nothing in the 30 days after ``as_of``."""
+    """Each known customer's probability of buying nothing in the 30 days after ``as_of``.
+
+    Training and scoring read the purchases several times, so these are written once.
+    """
     _, clean = _clean(spark, root)
-    return models.churn_scores(clean, reporting_date(as_of), horizon_days=30)
+    purchases = sales.exclude_guests(clean).select("customer_id", "transaction_date", "net_amount")
+    path = scratch_path(spark, "purchases")
+    writers.overwrite(purchases, path)
+    written = writers.read_table(spark, path, schema=purchases.schema)
+    return models.churn_scores(written, reporting_date(as_of), horizon_days=30)
 
 
 def daily_sales_forecast(spark: SparkSession, root: str, horizon_days: int = 28) -> DataFrame:
