@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from tierflow.operators.cleaning import as_report, clean_sales
@@ -91,3 +92,27 @@ def test_a_correction_moves_a_line_and_empties_a_date(spark):
     ledger = incremental.SalesLedger(spark, root, products, stores)
     assert [r.transaction_id for r in ledger.winners.changed(spark, 5).collect()] == ["T10"]
     assert outs[0].rows.changed(spark, 5).count() == 0
+
+
+def test_each_sale_date_is_one_file_however_many_tasks_write(spark):
+    _, products, _ = edge_feeds(spark)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up sales of one date in 40 stores, so that every task of the aggregation has some.
+    many = spark.range(40).selectExpr(
+        "concat('N', id) AS transaction_id", "concat('S', id) AS store_id", "'P0001' AS product_id", "1 AS quantity",
+        "2.0D AS unit_price", "0 AS discount_pct", "'2025-01-01T10:00:00' AS transaction_ts", "'CARD' AS payment_method",
+        "'C1' AS customer_id", "'f' AS source_file", "TIMESTAMP'2025-01-02' AS ingestion_ts",
+    )
+    known = spark.range(40).selectExpr("concat('S', id) AS store_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1500b")
+    try:
+        daily = incremental.DailyStoreSalesTable(root + "/daily")
+        incremental.run_incremental(spark, many, products, known, root, [daily])
+    finally:
+        for name in ("coalescePartitions.parallelismFirst", "coalescePartitions.minPartitionSize", "advisoryPartitionSizeInBytes"):
+            spark.conf.unset(f"spark.sql.adaptive.{name}")
+    assert daily.read(spark).count() == 40
+    files = [f for f in os.listdir(root + "/daily/transaction_date=2025-01-01") if f.endswith(".parquet")]
+    assert len(files) == 1

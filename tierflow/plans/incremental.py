@@ -237,8 +237,10 @@ class DailyStoreSalesTable(Maintained):
         rows = ledger.clean_where(commit, sold_on, touched)
         fresh = ops.daily_store_sales(rows).select(*DSS_COLUMNS)
         fresh = fresh.checkpoint(eager=True)
+        # Without the hint each task writes a file for every date, and their number grows with the tasks.
         (
-            fresh.write.mode("overwrite")
+            fresh.hint("rebalance", "transaction_date")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("transaction_date")
             .parquet(self.path_)
