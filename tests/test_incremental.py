@@ -6,7 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from tierflow.operators.cleaning import as_report, clean_sales
+from tierflow.operators.membership import keep_latest_in_place
 from tierflow.operators.sales import customer_summary, daily_store_sales
 from tierflow.plans import incremental
 from tierflow.plans.inputs import load_feeds
@@ -116,3 +119,13 @@ def test_each_sale_date_is_one_file_however_many_tasks_write(spark):
     assert daily.read(spark).count() == 40
     files = [f for f in os.listdir(root + "/daily/transaction_date=2025-01-01") if f.endswith(".parquet")]
     assert len(files) == 1
+
+
+def test_lines_that_come_once_stay_where_they_lie(spark):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("concat('k', id % 990) AS key", "id AS n").withColumn("was", F.spark_partition_id())
+    kept = keep_latest_in_place(rows, "key", [F.col("n").desc()])
+    found = {r.key: r.n for r in kept.collect()}
+    assert found == {f"k{n % 990}": n for n in range(1000)} and kept.count() == 990
+    once = kept.filter("n BETWEEN 10 AND 989").withColumn("now", F.spark_partition_id())
+    # By chance a few lines may be taken for repeated ones.
+    assert once.filter("now = was").count() > 950

@@ -30,9 +30,9 @@ from pyspark.sql import types as T
 from ..functions.times import parse_sale_time, utc_date
 from ..operators import sales as ops
 from ..operators.cleaning import OUTCOME, derive_columns, null_id_rejects, tag_winners
-from ..operators.dedup import keep_latest, latest_products, sale_version_order
+from ..operators.dedup import latest_products, sale_version_order
 from ..operators.lookup import backfill_price
-from ..operators.membership import probable_rows_of
+from ..operators.membership import keep_latest_in_place, probable_rows_of
 from ..schemas import GUEST, LANDED_FIELDS
 from ..session import configure
 from ..sources import fs, writers
@@ -113,7 +113,8 @@ class SalesLedger:
     def apply(self, batch: DataFrame, commit: int) -> Changes:
         """Merge ``batch`` into the state of the commit before ``commit``; write the winners that it changes.
 
-        The deduplication window runs once, over the batch and the stored versions of its ids.
+        Only ids that come again, in the batch or among the stored versions, go through the
+        deduplication window; all other lines are written where they were read.
         Stored versions win ties, and are written again only if they are judged otherwise now.
         """
         keyed = batch.filter(F.col("transaction_id").isNotNull()).select(*LANDED_FIELDS)
@@ -121,7 +122,7 @@ class SalesLedger:
         stored = before.select(*LANDED_FIELDS, F.struct(OUTCOME).alias("__stored"))
         versions = stored.unionByName(keyed, allowMissingColumns=True)
         order = [*sale_version_order(), F.col("__stored").isNull()]
-        merged = tag_winners(keep_latest(versions, ["transaction_id"], order), self.store_list)
+        merged = tag_winners(keep_latest_in_place(versions, "transaction_id", order), self.store_list)
         changed = merged.filter(F.col("__stored").isNull() | ~F.col(OUTCOME).eqNullSafe(F.col(f"__stored.{OUTCOME}")))
         self.winners.write(changed, commit, older=before)
         after = self.winners.changed(self.spark, commit)
@@ -156,6 +157,23 @@ class Maintained:
         raise NotImplementedError
 
 
+def commit_batch(
+    ledger: SalesLedger, outputs: list[Maintained], batch: DataFrame, commit: int, last_batch, batches: int
+) -> None:
+    """Merge ``batch`` into the ledger and its outputs as commit ``commit``, then record it.
+
+    The lines are read from their source once and kept while the commit needs them.
+    """
+    batch = batch.select(*LANDED_FIELDS).persist()
+    try:
+        changes = ledger.apply(batch, commit)
+        for out in outputs:
+            out.update(ledger, changes, batch, commit)
+    finally:
+        batch.unpersist()
+    ledger.record(commit, last_batch, batches)
+
+
 class CleanTable(Maintained):
     """The clean sale-line table, merged by transaction id, plus a per-commit quarantine."""
 
@@ -282,11 +300,7 @@ def run_incremental(
         if max_commits is not None and made >= max_commits:
             break
         commit += 1
-        batch = batch_of(sales, group[0], group[-1])
-        changes = ledger.apply(batch, commit)
-        for out in outputs:
-            out.update(ledger, changes, batch, commit)
-        ledger.record(commit, group[-1], len(group))
+        commit_batch(ledger, outputs, batch_of(sales, group[0], group[-1]), commit, group[-1], len(group))
         made += 1
     return made
 
@@ -303,11 +317,7 @@ def replay(
     """Apply an already applied landing day again as a new commit; the state does not change."""
     ledger = SalesLedger(spark, root, catalog, store_list)
     commit, last = ledger.last_commit()
-    batch = batch_of(sales, day, day)
-    changes = ledger.apply(batch, commit + 1)
-    for out in outputs:
-        out.update(ledger, changes, batch, commit + 1)
-    ledger.record(commit + 1, last, 0)
+    commit_batch(ledger, outputs, batch_of(sales, day, day), commit + 1, last, 0)
 
 
 def _feeds(spark: SparkSession, root: str):

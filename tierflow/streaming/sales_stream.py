@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..plans.incremental import DailyStoreSalesTable, SalesLedger
+from ..plans.incremental import DailyStoreSalesTable, SalesLedger, commit_batch
 from ..schemas import LANDED_FIELDS
 from ..session import checkpoint_dir, configure
 
@@ -45,10 +45,7 @@ def start_daily_store_sales_stream(
     output = DailyStoreSalesTable(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        commit = batch_id + 1
-        changes = ledger.apply(batch, commit)
-        output.update(ledger, changes, batch, commit)
-        ledger.record(commit, None, 1)
+        commit_batch(ledger, [output], batch, batch_id + 1, None, 1)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
