@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import pickle
 import re
 import string
 
@@ -58,6 +59,22 @@ def test_token_table_gives_back_ids_in_order(spark, docs, nothing, tmp_path):
     assert tokenfile.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_token_writer_takes_the_character_table_as_given_and_equals_the_library(monkeypatch):
+    definition, runs = bpe.read_definition(None), pickle.dumps(bpe.character_runs())
+
+    def made_again():
+        raise AssertionError("each worker would need seconds for it")
+
+    monkeypatch.setattr(tokenfile, "character_runs", made_again)
+    encoder = tokenfile._library_encoder(definition, runs)
+    texts = [sentence(5), "", "<|endoftext|>", "it's  two\n\n lines</s> É 漢字 12", "a" * 900 + " \u2003b"]
+    raw = [t.encode() for t in texts]
+    ids, ends = encoder.encode(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    library = Tokenizer.from_str(definition)
+    for text, first, end in zip(texts, ends[:-1], ends[1:], strict=True):
+        assert ids[first:end].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_planes_round_trip_over_several_blocks():
     ids = np.random.default_rng(1).integers(0, 2**32, tokenfile.BLOCK_IDS + 5, dtype=np.uint32)
     assert (tokenfile.unshuffle_planes(tokenfile.shuffle_planes(ids)) == ids).all()
